@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An optionally signed run of digits; surrounding spaces are trimmed first.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -32,7 +33,7 @@ def _unescape(values: pd.Series) -> pd.Series:
     return out
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def decode_entities(values: pd.Series) -> pd.Series:
     """Decode HTML character references once, as an HTML5 parser does.
 
