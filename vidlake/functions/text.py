@@ -26,19 +26,25 @@ def parse_count(text: Column, absent_as_zero: bool = False) -> Column:
     return value
 
 
-def _unescape(values: pd.Series) -> pd.Series:
-    out = values.copy()
-    mask = values.notna() & values.str.contains("&", regex=False)
-    out[mask] = values[mask].map(html.unescape)
-    return out
+def _entity_decoder():
+    """Build the batch decoder as a closure over the standard library only.
 
+    A closure is shipped to Python workers by value, so workers need not
+    have this package installed.
+    """
+    unescape = html.unescape
 
-@F.pandas_udf(T.StringType())
-def decode_entities(values: pd.Series) -> pd.Series:
-    """Decode HTML character references once, as an HTML5 parser does.
+    def decode(values: pd.Series) -> pd.Series:
+        out = values.copy()
+        mask = values.notna() & values.str.contains("&", regex=False)
+        out[mask] = values[mask].map(unescape)
+        return out
 
-    Named, decimal and hex references are decoded, including the legacy
-    names allowed without a semicolon; unknown names stay as they are.
-    Spark has no built-in for this, so it is the one Arrow-batched helper.
-    """
-    return _unescape(values)
+    return decode
+
+
+# Decode HTML character references once, as an HTML5 parser does: named,
+# decimal and hex references, including the legacy names allowed without a
+# semicolon; unknown names stay as they are. Spark has no built-in for this,
+# so it is the one Arrow-batched Python helper.
+decode_entities = F.pandas_udf(_entity_decoder(), T.StringType())

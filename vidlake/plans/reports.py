@@ -22,6 +22,7 @@ from vidlake.functions.dates import as_date, month_label, month_start, months_be
 from vidlake.operators.dedup import distinct_rows
 from vidlake.operators.ranking import top_n_per_group
 from vidlake.operators.windows import percent_change, with_previous
+from vidlake.plans.load import popular_table
 from vidlake.schemas import VIDEO_COLUMNS
 from vidlake.sources.tables import read_table
 
@@ -217,6 +218,11 @@ def videos_published_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos_published(_channels(spark, data_dir))
 
 
+def top_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_videos(popular_table(read_table(spark, data_dir, "landed_csv")),
+                      _channels(spark, data_dir))
+
+
 def avg_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_views(_videos(spark, data_dir), _channels(spark, data_dir))
 

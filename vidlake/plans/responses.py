@@ -26,7 +26,8 @@ from vidlake.functions.json import error_message, error_reason, is_good, parse_b
 from vidlake.functions.text import decode_entities, parse_count
 from vidlake.operators.dedup import first_by
 from vidlake.schemas import (CHANNEL_SEARCH_BODY, CHANNELS_BODY, ERROR_BODY, SEARCH_BODY,
-                             STATS_BODY)
+                             STATS_BODY, STATS_DOCUMENT)
+from vidlake.sources.files import read_json_documents
 from vidlake.sources.tables import read_table
 
 
@@ -292,7 +293,7 @@ def decode_page_entities_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # what each flattening job returns, for tests. ``sb`` is the body when it is
 # valid JSON; a good response is a 200 with an object body and no error.
 
-_GOOD = """
+GOOD_CTE = """
 r AS (
   SELECT *, CASE WHEN json_valid(body) THEN body END AS sb FROM api_responses
 ),
@@ -302,7 +303,7 @@ good AS (
     AND json_extract_string(sb, '$.error') IS NULL
 )"""
 
-_ITEMS = _GOOD + """,
+ITEMS_CTE = GOOD_CTE + """,
 items AS (
   SELECT endpoint, seq, response_id, request_key,
          unnest(json_extract(sb, '$.items[*]')) AS item,
@@ -311,7 +312,7 @@ items AS (
 )"""
 
 
-def _count_sql(text: str) -> str:
+def count_sql(text: str) -> str:
     return (f"CASE WHEN {text} IS NULL THEN 0 "
             f"WHEN regexp_full_match(trim({text}), '[+-]?[0-9]+') "
             f"THEN TRY_CAST(trim({text}) AS BIGINT) END")
@@ -342,7 +343,7 @@ FROM e
 """
 
 PARSE_CHANNELS_SQL = f"""
-WITH {_GOOD},
+WITH {GOOD_CTE},
 c AS (
   SELECT request_key, seq, response_id, json_extract(sb, '$.items[0]') AS item FROM good
   WHERE endpoint = 'channels' AND json_array_length(json_extract(sb, '$.items')) > 0
@@ -351,13 +352,13 @@ f AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY request_key ORDER BY seq, response_id) AS rn FROM c
 )
 SELECT request_key, item->>'$.id' AS channelid, item->>'$.snippet.title' AS channelname,
-  {_count_sql("(item->>'$.statistics.subscriberCount')")} AS subscribercount,
-  {_count_sql("(item->>'$.statistics.videoCount')")} AS videocount
+  {count_sql("(item->>'$.statistics.subscriberCount')")} AS subscribercount,
+  {count_sql("(item->>'$.statistics.videoCount')")} AS videocount
 FROM f WHERE rn = 1
 """
 
 PARSE_SEARCH_PAGES_SQL = f"""
-WITH {_ITEMS}
+WITH {ITEMS_CTE}
 SELECT endpoint, seq, CAST(pos AS INTEGER) AS pos, request_key AS channelid,
   item->>'$.id.videoId' AS videoid, item->>'$.snippet.title' AS title,
   item->>'$.snippet.publishedAt' AS published
@@ -365,14 +366,14 @@ FROM items WHERE endpoint IN ('video_search', 'popular_search')
 """
 
 PARSE_VIDEO_STATS_SQL = f"""
-WITH {_ITEMS}
+WITH {ITEMS_CTE}
 SELECT request_key, seq, COALESCE(item->>'$.id', request_key) AS videoid,
-  {_count_sql("(item->>'$.statistics.viewCount')")} AS viewcount,
+  {count_sql("(item->>'$.statistics.viewCount')")} AS viewcount,
   timezone('UTC', TRY_CAST(item->>'$.snippet.publishedAt' AS TIMESTAMPTZ)) AS published
 FROM items WHERE endpoint IN ('video_stats', 'popular_stats')
 """
 
-_FIRST_SEEN = _ITEMS + """,
+FIRST_SEEN_CTE = ITEMS_CTE + """,
 vs AS (
   SELECT seq, CAST(pos AS INTEGER) AS pos, request_key AS channelid, item->>'$.id.videoId' AS videoid,
          item->>'$.snippet.title' AS title, item->>'$.snippet.publishedAt' AS published
@@ -385,11 +386,11 @@ fs AS (
 )"""
 
 DEDUP_SEARCH_ITEMS_SQL = f"""
-WITH {_FIRST_SEEN}
+WITH {FIRST_SEEN_CTE}
 SELECT videoid, channelid, title, published, seq, pos FROM fs
 """
 
-_FIRST_STATS = """,
+FIRST_STATS_CTE = """,
 st AS (
   SELECT request_key AS videoid, seq, response_id,
     {count} AS viewcount
@@ -400,15 +401,15 @@ fst AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY videoid ORDER BY seq, response_id) AS rn FROM st
   ) WHERE rn = 1
-)""".format(count=_count_sql("(json_extract(sb, '$.items[0]')->>'$.statistics.viewCount')"))
+)""".format(count=count_sql("(json_extract(sb, '$.items[0]')->>'$.statistics.viewCount')"))
 
 JOIN_VIDEO_STATS_SQL = f"""
-WITH {_FIRST_SEEN}{_FIRST_STATS}
+WITH {FIRST_SEEN_CTE}{FIRST_STATS_CTE}
 SELECT fs.videoid, fs.channelid, fst.viewcount FROM fs JOIN fst ON fs.videoid = fst.videoid
 """
 
 PENDING_STATS_REQUESTS_SQL = f"""
-WITH {_FIRST_SEEN}{_FIRST_STATS},
+WITH {FIRST_SEEN_CTE}{FIRST_STATS_CTE},
 att AS (
   SELECT request_key AS videoid, COUNT(*) AS attempts FROM api_responses
   WHERE endpoint = 'video_stats' GROUP BY 1
@@ -419,13 +420,13 @@ WHERE NOT EXISTS (SELECT 1 FROM fst WHERE fst.videoid = fs.videoid)
 """
 
 UNSEEN_SEARCH_ITEMS_SQL = f"""
-WITH {_FIRST_SEEN}
+WITH {FIRST_SEEN_CTE}
 SELECT videoid, channelid, seq, pos FROM fs
 WHERE NOT EXISTS (SELECT 1 FROM landed_videos l WHERE l.videoid = fs.videoid)
 """
 
 RESUME_VIDEO_CRAWL_SQL = f"""
-WITH {_GOOD},
+WITH {GOOD_CTE},
 g AS (
   SELECT request_key AS channelid, page_token, seq, response_id,
          json_extract_string(sb, '$.nextPageToken') AS next_token
@@ -448,7 +449,7 @@ FROM ch LEFT JOIN s ON ch.channelid = s.channelid LEFT JOIN o ON ch.channelid =
 """
 
 POPULAR_ID_BATCHES_SQL = f"""
-WITH {_GOOD},
+WITH {GOOD_CTE},
 p AS (
   SELECT request_key AS channelid, seq, response_id,
     array_to_string(list_transform(json_extract(sb, '$.items[*]'), lambda x: x->>'$.id.videoId'), ',') AS ids,
@@ -459,3 +460,16 @@ SELECT channelid, ids, n FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY channelid ORDER BY seq, response_id) AS rn FROM p
 ) WHERE rn = 1
 """
+
+
+def scan_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Items of landed batched detail documents, read with the declared schema.
+
+    Each file under ``path`` holds one JSON document; one row per item, with
+    the id, publish time and view count as the text the API sent.
+    """
+    docs = read_json_documents(spark, path, STATS_DOCUMENT)
+    items = docs.select(F.explode(F.col("items")).alias("_item"))
+    return items.select(F.col("_item.id").alias("videoid"),
+                        F.col("_item.snippet.publishedAt").alias("published"),
+                        F.col("_item.statistics.viewCount").alias("views"))

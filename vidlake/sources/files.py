@@ -84,3 +84,9 @@ def read_parquet_by_day(spark: SparkSession, root: str, schema: T.StructType) ->
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files that each hold one JSON document, with a declared schema."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under ``folder`` as a landing table: one row per file, ``path`` and ``content``."""
+    raw = spark.read.text(folder, wholetext=True)
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
