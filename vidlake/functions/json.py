@@ -10,6 +10,8 @@ the array unreadable or shifts the marker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,17 +30,39 @@ JSON_OPTIONS = {
 _SUFFIX = ',{"%s":true}]' % END_MARK
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
+
+    Catalyst copies an aliased expression into every place that refers to
+    it; passing the value through a one-element array and a lambda keeps a
+    costly parse from running once per reference.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def parse_body(body: Column, schema: T.StructType) -> Column:
     """Parse ``body`` with ``schema``; NULL unless it is one complete JSON object."""
     marked = T.StructType(list(schema.fields) + [T.StructField(END_MARK, T.BooleanType(), True)])
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit(_SUFFIX)),
                          T.ArrayType(marked, True), JSON_OPTIONS)
-    first = F.get(parsed, 0)
-    marker = F.get(parsed, 1)
-    complete = ((F.size(parsed) == 2) & first.isNotNull()
-                & first.getField(END_MARK).isNull()
-                & F.coalesce(marker.getField(END_MARK), F.lit(False)))
-    return F.when(complete, first)
+
+    def complete_object(arr: Column) -> Column:
+        first = F.get(arr, 0)
+        complete = ((F.size(arr) == 2) & first.isNotNull()
+                    & first.getField(END_MARK).isNull()
+                    & F.coalesce(F.get(arr, 1).getField(END_MARK), F.lit(False)))
+        return F.when(complete, first)
+
+    return bind(parsed, complete_object)
+
+
+def good_docs(body: Column, schema: T.StructType) -> Column:
+    """An array holding the parsed body if it is a complete object without error, else empty.
+
+    Exploding it keeps good responses without a filter that would parse again.
+    """
+    return F.filter(F.array(parse_body(body, schema)),
+                    lambda d: d.isNotNull() & d.getField("error").isNull())
 
 
 def error_reason(doc: Column) -> Column:

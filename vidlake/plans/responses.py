@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidlake.functions.dates import parse_iso_utc
-from vidlake.functions.json import error_message, error_reason, is_good, parse_body, response_status
+from vidlake.functions.json import (error_message, error_reason, good_docs, is_good, parse_body,
+                                    response_status)
 from vidlake.functions.text import decode_entities, parse_count
 from vidlake.operators.dedup import first_by
 from vidlake.schemas import (CHANNEL_SEARCH_BODY, CHANNELS_BODY, ERROR_BODY, SEARCH_BODY,
@@ -35,8 +36,8 @@ def good_responses(responses: DataFrame, endpoints: Sequence[str],
                    schema: T.StructType) -> DataFrame:
     """Good responses of ``endpoints``, with the parsed body as ``doc``."""
     picked = responses.where(F.col("endpoint").isin(*endpoints) & (F.col("http_status") == 200))
-    parsed = picked.withColumn("doc", parse_body(F.col("body"), schema))
-    return parsed.where(is_good(F.col("doc"), F.col("http_status"))).drop("body")
+    keep = [c for c in picked.columns if c != "body"]
+    return picked.select(*keep, F.explode(good_docs(F.col("body"), schema)).alias("doc"))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
