@@ -17,7 +17,7 @@ from vidlake.plans import responses, storage
 from vidlake.schemas import CHANNEL_DETAILS_HEADER, ERROR_BODY, POPULAR_HEADER, VIDEO_DETAILS
 from vidlake.session import run_folder
 from vidlake.sources.files import read_csv, string_schema, write_single_csv
-from vidlake.sources.landed_csv import landed_files, parse_landed_csv
+from vidlake.sources.landed_csv import infer_types, landed_files, parse_landed_csv
 from vidlake.sources.tables import read_table
 
 # Made-up file contents for the test: quotes, commas, line breaks, padding,
@@ -166,3 +166,15 @@ def test_error_body_reason_field(spark):
     df = spark.createDataFrame([(body, 403)], "body string, http_status int")
     doc = parse_body(F.col("body"), ERROR_BODY)
     assert df.select(response_status(doc, F.col("http_status"))).collect()[0][0] == "quota"
+
+
+def test_type_inference_keeps_mixed_columns_as_text(spark):
+    files = spark.createDataFrame([("x.csv", "Handle,Channel ID\nh1,12\nh2,\nh3,-4\n"),
+                                   ("y.csv", "Handle,Channel ID\n5,abc\n")],
+                                  "path string, content string")
+    rows = parse_landed_csv(files, ["Handle", "Channel ID"], ["handle", "channelid"])
+    only_x = infer_types(rows.where(F.col("path") == "x.csv").drop("path", "record"))
+    assert only_x.schema["channelid"].dataType.simpleString() == "bigint"
+    assert only_x.schema["handle"].dataType.simpleString() == "string"
+    both = infer_types(rows.drop("path", "record"))
+    assert both.schema["channelid"].dataType.simpleString() == "string"

@@ -12,8 +12,6 @@ response test and show up in ``classify_responses``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,8 +65,9 @@ def extract_channels(id_files: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _window_bounds(start: str, end: str) -> tuple:
-    lo = dt.datetime.combine(as_date(start), dt.time(0, 0, 0))
-    hi = dt.datetime.combine(as_date(end), dt.time(23, 59, 59))
+    """First second of ``start`` and last second of ``end`` as TIMESTAMP_NTZ literals."""
+    lo = f"{as_date(start).isoformat()} 00:00:00"
+    hi = f"{as_date(end).isoformat()} 23:59:59"
     return F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
 
 

@@ -33,8 +33,9 @@ AS_OF = "2024-08-10"
 
 
 def _ts(day: dt.date, end_of_day: bool = False) -> Column:
+    """A TIMESTAMP_NTZ literal; built from text so no time zone takes part."""
     text = f"{day.isoformat()} {'23:59:59' if end_of_day else '00:00:00'}"
-    return F.lit(dt.datetime.fromisoformat(text)).cast("timestamp_ntz")
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def video_table(landed_videos: DataFrame) -> DataFrame:
