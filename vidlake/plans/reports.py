@@ -168,7 +168,11 @@ def channel_view_outliers(videos: DataFrame, channels: DataFrame, as_of: str = A
     videos; a channel with fewer than two counted videos has none.
     """
     lo, hi = trailing_months(as_of, months)
-    recent = in_range(videos, lo, hi)
+    # Rows without views or channel can neither set nor pass a limit; dropping
+    # them on both branches keeps the branches identical, so the video table
+    # is computed once and its exchange reused.
+    recent = in_range(videos, lo, hi).where(
+        F.col("viewcount").isNotNull() & F.col("channelid").isNotNull())
     limits = recent.groupBy("channelid").agg(
         (F.avg("viewcount") + F.lit(k) * F.stddev_samp("viewcount")).alias("_limit"))
     high = recent.join(limits, "channelid").where(F.col("viewcount") > F.col("_limit"))

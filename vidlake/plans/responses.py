@@ -167,29 +167,44 @@ def resume_video_crawl(responses: DataFrame) -> DataFrame:
     Paging is complete once any good page has no next token, even if earlier
     pages were replayed later. Otherwise the next token is one that a good
     page handed out but no good page was fetched with, from the latest such
-    page; a quota error on the last page therefore yields that page's token.
+    page; a quota error on the last requested page therefore yields that page's token.
+
+    One scan and one parse: every search response becomes a row for the
+    token it was fetched with and, when good, a row for the token it hands
+    out; tokens are settled per (channel, token), then channels per channel.
     """
     search = responses.where(F.col("endpoint") == "video_search")
-    channels = search.select(F.col("request_key").alias("channelid")).dropDuplicates()
-    good = good_responses(search, ["video_search"], SEARCH_BODY).select(
+    doc = F.when(F.col("http_status") == 200, parse_body(F.col("body"), SEARCH_BODY))
+    pages = search.select(
         F.col("request_key").alias("channelid"), "page_token", "seq", "response_id",
-        F.col("doc.nextPageToken").alias("next_token"))
-    summary = good.groupBy("channelid").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.bool_or(F.col("next_token").isNull()).alias("complete"))
-    fetched = good.where(F.col("page_token").isNotNull()).select(
-        "channelid", F.col("page_token").alias("next_token")).dropDuplicates()
-    open_tokens = good.where(F.col("next_token").isNotNull()).join(
-        fetched, ["channelid", "next_token"], "left_anti")
-    latest = open_tokens.groupBy("channelid").agg(
-        F.max(F.struct("seq", "response_id", "next_token")).getField("next_token").alias("_open"))
-    joined = channels.join(summary, "channelid", "left").join(latest, "channelid", "left")
-    complete = F.coalesce(F.col("complete"), F.lit(False))
-    return joined.select(
-        "channelid",
-        F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages"),
-        F.when(~complete & (F.coalesce(F.col("pages"), F.lit(0)) > 0), F.col("_open")).alias("next_token"),
-        complete.alias("complete"))
+        is_good(doc, F.col("http_status")).alias("_good"),
+        doc.getField("nextPageToken").alias("_next"))
+    good = F.coalesce(F.col("_good"), F.lit(False))
+    fetched = F.struct(
+        F.col("page_token").alias("token"),
+        F.when(good, 1).otherwise(0).alias("pages"),
+        good.alias("fetched"),
+        (good & F.col("_next").isNull()).alias("last_page"),
+        F.lit(None).cast("struct<seq:bigint,response_id:bigint,token:string>").alias("offer"))
+    offered = F.struct(
+        F.col("_next").alias("token"), F.lit(0).alias("pages"), F.lit(False).alias("fetched"),
+        F.lit(False).alias("last_page"),
+        F.struct("seq", "response_id", F.col("_next").alias("token")).alias("offer"))
+    rows = pages.select("channelid", F.explode(F.when(
+        good & F.col("_next").isNotNull(), F.array(fetched, offered)).otherwise(F.array(fetched)))
+        .alias("_row")).select("channelid", "_row.*")
+    tokens = rows.groupBy("channelid", "token").agg(
+        F.sum("pages").alias("pages"), F.bool_or("fetched").alias("fetched"),
+        F.bool_or("last_page").alias("last_page"), F.max("offer").alias("offer"))
+    open_offer = F.when(~F.col("fetched") & F.col("offer").isNotNull(), F.col("offer"))
+    per_channel = tokens.groupBy("channelid").agg(
+        F.sum("pages").cast("bigint").alias("pages"),
+        F.bool_or("last_page").alias("complete"),
+        F.max(open_offer).getField("token").alias("_open"))
+    return per_channel.select(
+        "channelid", "pages",
+        F.when(~F.col("complete") & (F.col("pages") > 0), F.col("_open")).alias("next_token"),
+        "complete")
 
 
 def popular_id_batches(responses: DataFrame) -> DataFrame:
