@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidlake.functions.json import parse_body, response_status
-from vidlake.plans.responses import CLASSIFY_RESPONSES_SQL, GOOD_CTE, count_sql, parse_video_stats
+from vidlake.plans.extract import EXTRACT_CHANNEL_IDS_SQL
+from vidlake.plans.responses import (CLASSIFY_RESPONSES_SQL, GOOD_CTE, count_sql, parse_video_stats,
+                                     resolve_handles)
 from vidlake.schemas import ERROR_BODY
 from vidlake.sources.tables import read_table
 
@@ -41,10 +43,29 @@ def retry_view_drift(responses: DataFrame) -> DataFrame:
     return per_video.where(F.col("min_views") < F.col("max_views"))
 
 
+def handle_variants(handles: DataFrame, responses: DataFrame) -> DataFrame:
+    """Listed handles that differ only by padding or letter case, with what each resolved to.
+
+    One row per distinct spelling whose trimmed, lower-cased form is shared
+    with another spelling: the shared form, the spelling, its channel id
+    (NULL if unresolved) and how many spellings share the form.
+    """
+    resolved = resolve_handles(handles, responses)
+    keyed = resolved.withColumn("normalized", F.lower(F.trim(F.col("handle"))))
+    spellings = keyed.groupBy("normalized").agg(F.count(F.lit(1)).alias("spellings"))
+    shared = spellings.where(F.col("spellings") > 1)
+    return keyed.join(shared, "normalized").select("normalized", "handle", "channelid", "spellings")
+
+
 def crawl_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_health(read_table(spark, data_dir, "api_responses"))
 
 
+def handle_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return handle_variants(read_table(spark, data_dir, "channel_handles"),
+                           read_table(spark, data_dir, "api_responses"))
+
+
 def retry_view_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retry_view_drift(read_table(spark, data_dir, "api_responses"))
 
@@ -81,3 +102,10 @@ a AS (
 )
 SELECT * FROM a WHERE min_views < max_views
 """
+
+HANDLE_VARIANTS_SQL = f"""
+WITH resolved AS ({EXTRACT_CHANNEL_IDS_SQL}),
+k AS (SELECT *, lower(trim(handle)) AS normalized FROM resolved),
+s AS (SELECT normalized, COUNT(*) AS spellings FROM k GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT k.normalized, k.handle, k.channelid, s.spellings FROM k JOIN s ON k.normalized = s.normalized
+"""
