@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import html
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ ODD_FILES = [
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_landed_csv_matches_python_csv(spark, data_root, scale, dataset, header):
     data_dir = f"{data_root}/{scale}"
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {scale} tables beside the scale folders")
     files = landed_files(read_table(spark, data_dir, "landed_csv"), dataset)
     got = parse_landed_csv(files, header, [f"c{i}" for i in range(len(header))]).drop("path", "record")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
