@@ -181,3 +181,12 @@ def test_type_inference_keeps_mixed_columns_as_text(spark):
     assert only_x.schema["handle"].dataType.simpleString() == "string"
     both = infer_types(rows.drop("path", "record"))
     assert both.schema["channelid"].dataType.simpleString() == "string"
+
+
+def test_csv_in_many_parts_reads_back_whole(spark):
+    cols = ["a", "b"]
+    rows = [(f"k{i}", 'x,"y"' if i % 3 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, string_schema(cols)).repartition(7)
+    path = f"{run_folder(spark, 'test_csv_parts')}/out"
+    write_single_csv(df, path, cols, single_file=False)
+    assert sorted(map(tuple, read_csv(spark, path, string_schema(cols)).collect())) == sorted(rows)

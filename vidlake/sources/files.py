@@ -36,14 +36,18 @@ CSV_READ = {
 DAY_PARTS = ["Year", "Month", "Day"]
 
 
-def write_single_csv(df: DataFrame, path: str, header: Sequence[str]) -> None:
+def write_single_csv(df: DataFrame, path: str, header: Sequence[str], single_file: bool = True) -> None:
     """Replace ``path`` with one headed CSV file of ``df``'s rows.
 
     The rows are computed in parallel and shuffled to one writer; a single
-    file is what downstream readers of these small extracts expect.
+    file is what downstream readers of these small extracts expect. With
+    ``single_file=False`` each task writes its own headed part file, for
+    outputs too large for one writer; ``read_csv`` reads either layout.
     """
     named = df.toDF(*header)
-    named.repartition(1).write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    if single_file:
+        named = named.repartition(1)
+    named.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
