@@ -30,7 +30,7 @@ ODD_FILES = [
               '\r\n'
               'c3,"",abc,\r\n'
               'c4,"two\r\nlines",1,2\r\n'),
-    ("b.csv", 'video_count,CHANNELID,channel name,SubscriberCount\n'
+    ("b.csv", '\ufeffvideo_count,CHANNELID,channel name,SubscriberCount\n'
               '5, c5 ,  padded  ,6\n'
               ',c6,名前 🎬,\n'),
 ]

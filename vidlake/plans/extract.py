@@ -121,13 +121,13 @@ def extract_popular(channels: DataFrame, responses: DataFrame, k: int = POPULAR_
 
 def write_channel_ids(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_single_csv(df.select("handle", "channelid"), path, CHANNEL_IDS_HEADER)
-    return read_csv(spark, path, CHANNEL_IDS_FILE)
+    return read_csv(spark, path, CHANNEL_IDS_FILE, CHANNEL_IDS_HEADER)
 
 
 def write_channel_details(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_single_csv(df.select("channelid", "channelname", "subscribercount", "videocount"), path,
                      CHANNEL_DETAILS_HEADER)
-    return read_csv(spark, path, CHANNEL_DETAILS)
+    return read_csv(spark, path, CHANNEL_DETAILS, CHANNEL_DETAILS_HEADER)
 
 
 def write_videos(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
@@ -138,7 +138,7 @@ def write_videos(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 def write_popular(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_single_csv(df.select("channelid", "videoid", "title", "viewcount", "publishdate"), path,
                      POPULAR_HEADER)
-    return read_csv(spark, path, POPULAR_FILE)
+    return read_csv(spark, path, POPULAR_FILE, POPULAR_HEADER)
 
 
 def extract_channel_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,17 @@ def write_single_csv(df: DataFrame, path: str, header: Sequence[str], single_fil
     named.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV files with every column as declared (strings by default)."""
-    return spark.read.schema(schema).options(**CSV_READ).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             header: Sequence[str] | None = None) -> DataFrame:
+    """Read headed CSV files with every column as declared.
+
+    ``header`` names the columns as the files spell them; they are read
+    under those names and renamed to the schema's.
+    """
+    if header is None:
+        return spark.read.schema(schema).options(**CSV_READ).csv(path)
+    as_written = T.StructType([T.StructField(h, f.dataType, True) for h, f in zip(header, schema.fields)])
+    return spark.read.schema(as_written).options(**CSV_READ).csv(path).toDF(*schema.names)
 
 
 def string_schema(names: Sequence[str]) -> T.StructType:
