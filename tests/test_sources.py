@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import html
+import io
 import json
 import os
 
@@ -17,7 +19,8 @@ from vidlake.functions.text import decode_entities, parse_count
 from vidlake.plans import responses, storage
 from vidlake.schemas import CHANNEL_DETAILS_HEADER, ERROR_BODY, POPULAR_HEADER, VIDEO_DETAILS
 from vidlake.session import run_folder
-from vidlake.sources.files import read_csv, string_schema, write_single_csv
+from vidlake.plans.reports import video_table
+from vidlake.sources.files import read_csv, read_parquet_by_day, string_schema, write_single_csv
 from vidlake.sources.landed_csv import infer_types, landed_files, parse_landed_csv
 from vidlake.sources.tables import read_table
 
@@ -190,3 +193,18 @@ def test_csv_in_many_parts_reads_back_whole(spark):
     path = f"{run_folder(spark, 'test_csv_parts')}/out"
     write_single_csv(df, path, cols, single_file=False)
     assert sorted(map(tuple, read_csv(spark, path, string_schema(cols)).collect())) == sorted(rows)
+
+
+def test_day_range_read_prunes_folders(spark, sf0001):
+    videos = video_table(read_table(spark, sf0001, "landed_videos"))
+    root = f"{run_folder(spark, 'test_day_range')}/v"
+    storage.day_partition_round_trip(spark, videos, root)
+    part = read_parquet_by_day(spark, root, VIDEO_DETAILS, "2023-09-08", "2023-10-02")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        part.explain(mode="formatted")
+    assert "PartitionFilters: [" in out.getvalue() and "PartitionFilters: []" not in out.getvalue()
+    want = videos.where((F.col("publishdate") >= F.lit("2023-09-08").cast("timestamp_ntz"))
+                        & (F.col("publishdate") < F.lit("2023-10-03").cast("timestamp_ntz")))
+    got = part.drop("Year", "Month", "Day")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

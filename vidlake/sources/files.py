@@ -86,11 +86,24 @@ def write_parquet_by_day(df: DataFrame, root: str, ts_col: str) -> None:
      .partitionBy(*DAY_PARTS).parquet(root))
 
 
-def read_parquet_by_day(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Read a day-partitioned tree; folder values come back as the strings in the names."""
+def read_parquet_by_day(spark: SparkSession, root: str, schema: T.StructType,
+                        first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Read a day-partitioned tree; folder values come back as the strings in the names.
+
+    With ``first_day`` / ``last_day`` (ISO dates, inclusive) only the folders
+    of those days are listed and read: the range becomes a predicate on the
+    folder columns, which Spark prunes by, since a filter on the timestamp
+    column alone prunes no folder.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(p, T.StringType(), True)
                                                for p in DAY_PARTS])
-    return spark.read.schema(full).parquet(root)
+    df = spark.read.schema(full).parquet(root)
+    day = F.concat_ws("-", *[F.col(p) for p in DAY_PARTS])
+    if first_day is not None:
+        df = df.where(day >= F.lit(first_day))
+    if last_day is not None:
+        df = df.where(day <= F.lit(last_day))
+    return df
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
