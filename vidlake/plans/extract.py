@@ -107,7 +107,12 @@ def extract_popular(channels: DataFrame, responses: DataFrame, k: int = POPULAR_
     details = (parse_video_stats(responses, ["popular_stats"])
                .withColumnRenamed("request_key", "channelid")
                .join(watched, "channelid", "left_semi"))
-    titled = details.join(titles, ["channelid", "videoid"])
+    # The title test is per (channel, video), so taking each pair's first
+    # detail row before the join leaves the per-video first unchanged while
+    # repeated fetches of one pair shrink to a row before they shuffle.
+    per_pair = first_by(details, ["channelid", "videoid"], ["seq", "response_id", "pos"],
+                        ["seq", "response_id", "pos", "viewcount", "published_text"])
+    titled = per_pair.join(titles, ["channelid", "videoid"])
     first = first_by(titled, ["videoid"], ["seq", "response_id", "pos"],
                      ["channelid", "title", "viewcount", "published_text"])
     top = top_n_per_group(first, ["channelid"],
