@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from vidlake.plans import checks, load, reports, responses
-from vidlake.schemas import VIDEO_COLUMNS
+from vidlake.plans import checks, extract, load, reports, responses
+from vidlake.schemas import CHANNEL_DETAILS, RESPONSES, VIDEO_COLUMNS
 from vidlake.sources.tables import read_table
 
 
@@ -87,3 +87,34 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, resp, parts):
     videos = reports.video_table(read_table(spark, sf001, "landed_videos"))
     top = reports.top_videos_per_channel(videos.repartition(parts))
     assert rows(top) == rows(reports.top_videos_per_channel(videos))
+
+
+EMPTY_COLUMNS = {
+    responses.classify_responses: ["response_id", "endpoint", "request_key", "seq", "status",
+                                   "reason", "message"],
+    responses.parse_channels: ["request_key", "channelid", "channelname", "subscribercount",
+                               "videocount"],
+    responses.parse_search_pages: ["endpoint", "seq", "pos", "channelid", "videoid", "title",
+                                   "published"],
+    responses.dedup_search_items: ["videoid", "channelid", "title", "published", "seq", "pos"],
+    responses.join_video_stats: ["videoid", "channelid", "viewcount"],
+    responses.pending_stats_requests: ["videoid", "channelid", "attempts"],
+    responses.resume_video_crawl: ["channelid", "pages", "next_token", "complete"],
+    responses.popular_id_batches: ["channelid", "ids", "n"],
+    responses.decode_titles: ["seq", "pos", "raw", "title"],
+}
+
+
+@pytest.mark.parametrize("job", list(EMPTY_COLUMNS), ids=lambda j: j.__name__)
+def test_empty_responses_give_empty_results(spark, job):
+    empty = spark.createDataFrame([], RESPONSES)
+    out = job(empty)
+    assert out.columns == EMPTY_COLUMNS[job]
+    assert out.count() == 0
+
+
+def test_empty_inputs_to_extraction(spark):
+    empty = spark.createDataFrame([], RESPONSES)
+    channels = spark.createDataFrame([], CHANNEL_DETAILS)
+    assert extract.extract_videos(channels, empty).count() == 0
+    assert extract.extract_popular(channels, empty).count() == 0

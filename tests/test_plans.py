@@ -75,3 +75,27 @@ def test_extract_videos_decodes_after_the_cap(spark, sf001):
     text = plan(extract.extract_videos(spark.read.parquet(f"{sf001}/channel_stats.parquet"),
                                        spark.read.parquet(f"{sf001}/api_responses.parquet")))
     assert text.index("ArrowEvalPython") < text.index("Window")
+
+
+def _final_tree_text(df) -> str:
+    text = plan(df)
+    return text.split("== Physical Plan ==")[-1]
+
+
+def test_each_csv_record_is_parsed_once(spark, sf001):
+    text = _final_tree_text(reports.top_videos_job(spark, sf001))
+    # One parse for the header record and one for each data record.
+    assert text.count("from_csv(") == 2
+
+
+def test_each_body_is_parsed_once(spark, sf001):
+    text = _final_tree_text(responses.dedup_search_items_job(spark, sf001))
+    assert text.count("from_json(") == 1
+    text = _final_tree_text(responses.resume_video_crawl_job(spark, sf001))
+    assert text.count("from_json(") == 1
+
+
+@pytest.mark.parametrize("job", [responses.classify_responses_job, responses.pending_stats_requests_job])
+def test_labelling_parses_each_body_once(spark, sf001, job):
+    text = _final_tree_text(job(spark, sf001))
+    assert text.count("from_json(") == (2 if job is responses.pending_stats_requests_job else 1)

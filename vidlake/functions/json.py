@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,21 @@ def good_docs(body: Column, schema: T.StructType) -> Column:
                     lambda d: d.isNotNull() & d.getField("error").isNull())
 
 
+def with_parsed_body(df: DataFrame, schema: T.StructType, out: str = "doc",
+                     only_if: Column | None = None) -> DataFrame:
+    """``df`` without ``body`` plus its parsed body as column ``out`` (NULL if not an object).
+
+    The parse sits in a one-row explode, so it runs once per row however
+    many expressions later read ``out``. With ``only_if`` the body is parsed
+    only where that condition holds.
+    """
+    doc = parse_body(F.col("body"), schema)
+    if only_if is not None:
+        doc = F.when(only_if, doc)
+    keep = [c for c in df.columns if c != "body"]
+    return df.select(*keep, F.explode(F.array(doc)).alias(out))
+
+
 def error_reason(doc: Column) -> Column:
     """``error.errors[0].reason`` of a parsed body."""
     return F.get(doc.getField("error").getField("errors"), 0).getField("reason")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.functions.json import parse_body, response_status
+from vidlake.functions.json import response_status, with_parsed_body
 from vidlake.plans.extract import EXTRACT_CHANNEL_IDS_SQL
 from vidlake.plans.responses import (CLASSIFY_RESPONSES_SQL, GOOD_CTE, count_sql, parse_video_stats,
                                      resolve_handles)
@@ -19,9 +19,11 @@ def crawl_health(responses: DataFrame) -> DataFrame:
     A rising share of ``quota`` rows means the keys run out before the crawl
     ends; ``bad_body`` rows are cut-off or non-JSON answers that lose data.
     """
-    labelled = responses.select(
+    parsed = with_parsed_body(
+        responses.select("fetched_at", "endpoint", "request_key", "http_status", "body"), ERROR_BODY)
+    labelled = parsed.select(
         F.to_date("fetched_at").alias("day"), "endpoint", "request_key",
-        response_status(parse_body(F.col("body"), ERROR_BODY), F.col("http_status")).alias("status"))
+        response_status(F.col("doc"), F.col("http_status")).alias("status"))
     return labelled.groupBy("day", "endpoint", "status").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_distinct("request_key").alias("requests"))

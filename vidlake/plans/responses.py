@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vidlake.functions.dates import parse_iso_utc
-from vidlake.functions.json import (error_message, error_reason, good_docs, is_good, parse_body,
-                                    response_status)
+from vidlake.functions.json import (error_message, error_reason, good_docs, is_good,
+                                    response_status, with_parsed_body)
 from vidlake.functions.text import decode_entities, parse_count
 from vidlake.operators.dedup import first_by
 from vidlake.schemas import (CHANNEL_SEARCH_BODY, CHANNELS_BODY, ERROR_BODY, SEARCH_BODY,
@@ -42,9 +42,9 @@ def good_responses(responses: DataFrame, endpoints: Sequence[str],
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Label each response ok, quota, api_error, http_error or bad_body, with the API's reason."""
-    doc = parse_body(F.col("body"), ERROR_BODY)
-    labelled = responses.select("response_id", "endpoint", "request_key", "seq",
-                                doc.alias("_doc"), "http_status")
+    labelled = with_parsed_body(
+        responses.select("response_id", "endpoint", "request_key", "seq", "http_status", "body"),
+        ERROR_BODY, "_doc")
     status = response_status(F.col("_doc"), F.col("http_status"))
     is_error = status.isin("quota", "api_error")
     return labelled.select(
@@ -149,8 +149,10 @@ def join_video_stats(responses: DataFrame) -> DataFrame:
 def pending_stats_requests(responses: DataFrame) -> DataFrame:
     """First-seen search videos still lacking a usable view-count response, with attempts so far."""
     items = first_seen(search_items(responses, ["video_search"]), ["channelid"])
-    stats = responses.where(F.col("endpoint") == "video_stats")
-    doc = F.when(F.col("http_status") == 200, parse_body(F.col("body"), STATS_BODY))
+    stats = with_parsed_body(
+        responses.where(F.col("endpoint") == "video_stats").select("request_key", "http_status", "body"),
+        STATS_BODY, "_doc", only_if=F.col("http_status") == 200)
+    doc = F.col("_doc")
     served = is_good(doc, F.col("http_status")) & (F.size(doc.getField("items")) > 0)
     tried = stats.groupBy(F.col("request_key").alias("videoid")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -173,8 +175,11 @@ def resume_video_crawl(responses: DataFrame) -> DataFrame:
     token it was fetched with and, when good, a row for the token it hands
     out; tokens are settled per (channel, token), then channels per channel.
     """
-    search = responses.where(F.col("endpoint") == "video_search")
-    doc = F.when(F.col("http_status") == 200, parse_body(F.col("body"), SEARCH_BODY))
+    search = with_parsed_body(
+        responses.where(F.col("endpoint") == "video_search").select(
+            "request_key", "page_token", "seq", "response_id", "http_status", "body"),
+        SEARCH_BODY, "_doc", only_if=F.col("http_status") == 200)
+    doc = F.col("_doc")
     pages = search.select(
         F.col("request_key").alias("channelid"), "page_token", "seq", "response_id",
         is_good(doc, F.col("http_status")).alias("_good"),
