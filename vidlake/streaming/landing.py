@@ -51,9 +51,10 @@ def first_seen_stream(spark: SparkSession, folder: str, target: str, checkpoint:
     """Append first-seen search items of videos not yet in ``target``."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         firsts = dedup_search_items(batch)
-        if path_exists(spark, target):
-            seen = spark.read.parquet(target).where(F.col("batch") < batch_id).select("videoid")
+        if path_exists(session, target):
+            seen = session.read.parquet(target).where(F.col("batch") < batch_id).select("videoid")
             firsts = firsts.join(seen, "videoid", "left_anti")
         firsts.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
