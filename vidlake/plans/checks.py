@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vidlake.operators.joins import salted_join
 from vidlake.plans.load import popular_table
 from vidlake.plans.reports import video_table
 from vidlake.sources.tables import read_table
@@ -17,7 +18,8 @@ def orphan_videos(landed_videos: DataFrame, channels: DataFrame) -> DataFrame:
     row per video rather than every landed copy.
     """
     counts = landed_videos.groupBy("channelid", "videoid").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.join(channels.select("channelid"), "channelid", "left_anti").select(
+    known = channels.select("channelid").dropDuplicates()
+    return salted_join(counts, known, ["channelid"], "left_anti").select(
         "channelid", "videoid", "row_count")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from vidlake.functions.dates import as_date, parse_iso_utc
 from vidlake.functions.text import decode_entities
 from vidlake.operators.dedup import first_by
+from vidlake.operators.joins import salted_join
 from vidlake.operators.ranking import top_n_per_group
 from vidlake.plans.responses import (GOOD_CTE, ITEMS_CTE, count_sql, first_seen, first_video_stats,
                                      parse_channels, parse_video_stats, resolve_handles,
@@ -83,7 +84,7 @@ def extract_videos(channels: DataFrame, responses: DataFrame, start: str = WINDO
     sees each kept title once.
     """
     watched = channels.select("channelid").dropDuplicates()
-    items = search_items(responses, ["video_search"]).join(watched, "channelid", "left_semi")
+    items = salted_join(search_items(responses, ["video_search"]), watched, ["channelid"], "left_semi")
     lo, hi = _window_bounds(start, end)
     dated = items.withColumn("publishdate", parse_iso_utc(F.col("published")))
     dated = dated.where((F.col("publishdate") >= lo) & (F.col("publishdate") <= hi))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vidlake.functions.dates import as_date, month_label, month_start, months_between, trailing_months
 from vidlake.operators.dedup import distinct_rows
+from vidlake.operators.joins import salted_join
 from vidlake.operators.ranking import top_n_per_group
 from vidlake.operators.windows import percent_change, with_previous
 from vidlake.plans.load import popular_table
@@ -175,8 +176,11 @@ def channel_view_outliers(videos: DataFrame, channels: DataFrame, as_of: str = A
         F.col("viewcount").isNotNull() & F.col("channelid").isNotNull())
     limits = recent.groupBy("channelid").agg(
         (F.avg("viewcount") + F.lit(k) * F.stddev_samp("viewcount")).alias("_limit"))
-    high = recent.join(limits, "channelid").where(F.col("viewcount") > F.col("_limit"))
-    out = high.join(channels.select("channelid", "channelname"), "channelid")
+    # The small per-channel sides meet first; the videos then take part in
+    # one salted join, so a channel holding a third of them is spread over
+    # several tasks.
+    named = limits.join(channels.select("channelid", "channelname"), "channelid")
+    out = salted_join(recent, named, ["channelid"]).where(F.col("viewcount") > F.col("_limit"))
     return (out.select("channelname", "title", "viewcount").dropDuplicates()
             .orderBy(F.col("viewcount").desc_nulls_last()))
 
