@@ -245,7 +245,8 @@ def resolve_handles(handles: DataFrame, responses: DataFrame) -> DataFrame:
 def unseen_search_items(responses: DataFrame, landed_videos: DataFrame) -> DataFrame:
     """First-seen search items whose videos are not yet among the landed video rows."""
     items = first_seen(search_items(responses, ["video_search"]), ["channelid", "seq", "pos"])
-    landed = landed_videos.select("videoid")
+    # Repeated copies of a landed video collapse on the map side before the shuffle.
+    landed = landed_videos.select("videoid").dropDuplicates()
     return items.join(landed, "videoid", "left_anti").select("videoid", "channelid", "seq", "pos")
 
 
