@@ -114,6 +114,8 @@ BODIES = [
     ('{"error": {"message": "gone", "errors": [{"reason": "notFound"}]}}', 404, "api_error"),
     ('{"error": {"message": "no list"}}', 500, "api_error"),
     ('{"fine": 1}', 500, "http_error"),
+    ('{"error": "not an object", "items": []}', 200, "ok"),
+    ('{"items": 5, "nextPageToken": 12}', 200, "ok"),
 ]
 
 
