@@ -109,3 +109,20 @@ def test_chains_write_every_stage(spark, sf0001):
     loaded = {r.stage: r.rows for r in chains.load_chain_job(spark, sf0001).collect()}
     assert set(loaded) == {"channel_details", "video_details", "popular_video_details"}
     assert all(n > 0 for n in loaded.values())
+
+
+def test_top_videos_matches_python(spark, sf001):
+    names = {}
+    for r in brute.table(sf001, "channel_stats").itertuples():
+        names.setdefault(r.channelid, []).append(None if r.channelname != r.channelname else r.channelname)
+    popular = {(c, t, brute.count(n, False), brute.iso_utc(p))
+               for c, _, t, n, p in brute.landed_rows(sf001, "popular_video_details", POPULAR_HEADER)}
+    rows_ = {(name, t, n, p) for c, t, n, p in popular for name in names.get(c, [])}
+
+    def key(r):
+        name, title, views, published = r
+        return ((views is None, -(views or 0)), (name is None, name or ""), (title is None, title or ""),
+                (published is None, published or 0))
+    want = sorted(rows_, key=key)[:10]
+    got = [tuple(r) for r in reports.top_videos_job(spark, sf001).collect()]
+    assert got == want
