@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
 from vidlake.plans import chains, checks, extract, load, reports
+from vidlake.plans.storage import day_partition_round_trip
 from vidlake.schemas import CHANNEL_DETAILS_HEADER, POPULAR_HEADER, VIDEO_COLUMNS
+from vidlake.session import run_folder
 from vidlake.sources.tables import read_table
 from vidlake.sources.warehouse import LoadCheckError
 
@@ -126,3 +130,25 @@ def test_top_videos_matches_python(spark, sf001):
     want = sorted(rows_, key=key)[:10]
     got = [tuple(r) for r in reports.top_videos_job(spark, sf001).collect()]
     assert got == want
+
+
+def test_rerun_replaces_the_id_file_with_the_same_content(spark, sf0001):
+    df = extract.extract_channel_ids(read_table(spark, sf0001, "channel_handles"),
+                                     read_table(spark, sf0001, "api_responses"))
+    path = f"{run_folder(spark, 'test_rerun_ids')}/channel_ids"
+    first = rows(extract.write_channel_ids(spark, df, path))
+    second = rows(extract.write_channel_ids(spark, df, path))
+    assert first == second
+    local = path.removeprefix("file:")
+    assert len(glob.glob(f"{local}/part-*.csv")) == 1
+    with open(glob.glob(f"{local}/part-*.csv")[0], encoding="utf-8") as handle:
+        assert handle.readline().rstrip("\n") == "Handle,Channel ID"
+
+
+def test_day_tree_rewrite_replaces_the_whole_dataset(spark, sf0001):
+    videos = reports.video_table(read_table(spark, sf0001, "landed_videos"))
+    root = f"{run_folder(spark, 'test_rewrite')}/videos"
+    day_partition_round_trip(spark, videos, root)
+    later = videos.where(F.col("publishdate") >= F.lit("2024-06-01").cast("timestamp_ntz"))
+    back = day_partition_round_trip(spark, later, root)
+    assert rows(back.drop("Year", "Month", "Day")) == rows(later)
