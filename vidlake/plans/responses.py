@@ -173,7 +173,7 @@ def resume_video_crawl(responses: DataFrame) -> DataFrame:
 
     One scan and one parse: every search response becomes a row for the
     token it was fetched with and, when good, a row for the token it hands
-    out; tokens are settled per (channel, token), then channels per channel.
+    out; tokens are settled per (channel, token), then summed up per channel.
     """
     search = with_parsed_body(
         responses.where(F.col("endpoint") == "video_search").select(
