@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SPLITS = 64
+# Hash slices a group is first cut in, and how many slices each later level
+# merges: with both at 4096 the survivors of all slices meet in one final pass,
+# which for n = 5000 ranks at most about 2 * 10**7 rows of even the largest group.
+DEFAULT_SPLITS = 4096
+FANOUT = 4096
 
 
 def _partial_limit_threshold(df: DataFrame) -> int:
@@ -15,28 +19,37 @@ def _partial_limit_threshold(df: DataFrame) -> int:
     return int(value)
 
 
+def _cut(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    ranked = df.withColumn("_slice_rank", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("_slice_rank") <= n).drop("_slice_rank")
+
+
 def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int,
-                    rank_col: str = "rank", splits: int = DEFAULT_SPLITS) -> DataFrame:
+                    rank_col: str = "rank", splits: int = DEFAULT_SPLITS,
+                    fanout: int = FANOUT) -> DataFrame:
     """The first ``n`` rows of each group under ``order``, numbered from 1.
 
     ``order`` should be a total order of a group's rows, so the result does
     not depend on partitioning. For small ``n`` Spark limits each group on
     the map side before the shuffle (a partial window group limit), so a hot
     group ships at most ``n`` rows per input partition. Above that threshold
-    rows are first cut to ``n`` within ``splits`` hash slices of each group,
-    then the slices' survivors are ranked together; the answer is the same
-    because every row of the true top ``n`` is in its slice's top ``n``.
+    the rows of each group are spread over ``splits`` hash slices and cut to
+    ``n`` per slice; slices are then merged ``fanout`` at a time and cut
+    again until one remains. Every row of a group's true top ``n`` survives
+    each cut, so the answer is exact, and no task ever ranks more than one
+    slice of a group or ``n * fanout`` survivors, however large the group.
     """
     if n <= _partial_limit_threshold(df):
         ranked = df.withColumn(rank_col, F.row_number().over(
             Window.partitionBy(*groups).orderBy(*order)))
         return ranked.where(F.col(rank_col) <= n)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(splits))
-    sliced = (df.withColumn("_slice", salt)
-              .withColumn("_slice_rank", F.row_number().over(
-                  Window.partitionBy(*groups, "_slice").orderBy(*order)))
-              .where(F.col("_slice_rank") <= n)
-              .drop("_slice", "_slice_rank"))
-    ranked = sliced.withColumn(rank_col, F.row_number().over(
+    current = df.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(splits)))
+    width = splits
+    while width > 1:
+        current = _cut(current, [*groups, "_slice"], order, n)
+        width = -(-width // fanout)
+        current = current.withColumn("_slice", F.floor(F.col("_slice") / fanout))
+    ranked = current.drop("_slice").withColumn(rank_col, F.row_number().over(
         Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(F.col(rank_col) <= n)
