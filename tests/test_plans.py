@@ -99,3 +99,10 @@ def test_each_body_is_parsed_once(spark, sf001):
 def test_labelling_parses_each_body_once(spark, sf001, job):
     text = _final_tree_text(job(spark, sf001))
     assert text.count("from_json(") == (2 if job is responses.pending_stats_requests_job else 1)
+
+
+def test_raw_rows_meet_per_channel_tables_through_salted_joins(spark, sf001):
+    for df in (reports.channel_view_outliers_job(spark, sf001), checks.orphan_videos_job(spark, sf001),
+               extract.extract_videos(spark.read.parquet(f"{sf001}/channel_stats.parquet"),
+                                      spark.read.parquet(f"{sf001}/api_responses.parquet"))):
+        assert "_salt" in plan(df)
