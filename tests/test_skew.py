@@ -65,3 +65,11 @@ def test_salted_joins_equal_plain_joins(spark):
     for how in ("inner", "left_semi", "left_anti"):
         assert rows(salted_join(videos, known, ["channelid"], how)) == rows(
             videos.join(known, "channelid", how))
+
+
+def test_salted_join_accepts_map_columns(spark):
+    from vidlake.operators.joins import salted_join
+
+    big = spark.createDataFrame([("a", {"k": 1}), ("b", {"k": 2})], "channelid string, props map<string,int>")
+    small = spark.createDataFrame([("a",)], "channelid string")
+    assert [r.channelid for r in salted_join(big, small, ["channelid"]).collect()] == ["a"]

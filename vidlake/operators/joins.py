@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidlake.operators.hashing import row_hash
+
 DEFAULT_SALTS = 16
 
 
@@ -23,6 +25,6 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"salted_join supports inner, left_semi and left_anti, not {how}")
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salts)))
+    salted_big = big.withColumn("_salt", F.pmod(row_hash(big), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

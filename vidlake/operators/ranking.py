@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidlake.operators.hashing import row_hash
+
 # Hash slices a group is first cut in, and how many slices each later level
 # merges: with both at 4096 the survivors of all slices meet in one final pass,
 # which for n = 5000 ranks at most about 2 * 10**7 rows of even the largest group.
@@ -44,7 +46,7 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         ranked = df.withColumn(rank_col, F.row_number().over(
             Window.partitionBy(*groups).orderBy(*order)))
         return ranked.where(F.col(rank_col) <= n)
-    current = df.withColumn("_slice", F.pmod(F.xxhash64(*df.columns), F.lit(splits)))
+    current = df.withColumn("_slice", F.pmod(row_hash(df), F.lit(splits)))
     width = splits
     while width > 1:
         current = _cut(current, [*groups, "_slice"], order, n)
