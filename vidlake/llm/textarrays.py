@@ -48,8 +48,8 @@ class WordHasher:
                 steps[0] = 1
                 setattr(self, name, np.multiply.accumulate(steps))
 
-    def words(self, encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and the bounds of each text's words among them."""
+    def runs(self, encoded: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Bytes, running sums, first and last byte of each word, and each text's bounds among the words."""
         data = np.frombuffer(b" " + b" ".join(encoded) + b" ", np.uint8)
         self._powers(len(data) + 1)
         space = self.space[data]
@@ -57,9 +57,13 @@ class WordHasher:
         first, last = edges[::2], edges[1::2]
         running = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(self.codes[data] * self.up[:len(data)], out=running[1:])
-        hashes = mix((running[last] - running[first]) * self.down[first])
         starts = np.cumsum([1] + [len(text) + 1 for text in encoded])
-        return hashes, np.searchsorted(first, starts)
+        return data, running, first, last, np.searchsorted(first, starts)
+
+    def words(self, encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all words in order, and the bounds of each text's words among them."""
+        _, running, first, last, bounds = self.runs(encoded)
+        return mix((running[last] - running[first]) * self.down[first]), bounds
 
 
 def shingle_sets(texts: list[str | None], width: int, hasher: WordHasher):
