@@ -17,10 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from vidlake.llm.components import connected_components
-from vidlake.llm.groups import bring_together, star_roots, whole_groups
+from vidlake.llm.groups import BLOCK, bring_together, link_within_groups, star_roots, whole_groups
 from vidlake.llm.shipping import ship_by_value, stored
 from vidlake.llm.textarrays import WordHasher, seeds, shingle_sets
 from vidlake.sources.tables import read_table
@@ -29,14 +28,12 @@ from vidlake.sources.tables import read_table
 # tree with probability 0.94, so four trees miss about 1 pair in 60,000.
 TREES, BRANCHES, LEVELS = 4, 2, 4
 TOKENS = TREES * BRANCHES * LEVELS
-# Documents compared exhaustively in one go, and pivots shared by the blocks of a larger group.
-BLOCK, PIVOTS = 256, 16
 
 SKETCH = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("n_shingles", T.LongType()),
     T.StructField("set_key", T.LongType()), T.StructField("tokens", T.ArrayType(T.LongType())),
     T.StructField("bits", T.BinaryType())])
-SETS = "id long, shingles binary"
+SETS = "id long, data binary"
 LINKS = "a long, b long"
 
 
@@ -133,72 +130,23 @@ def _compare_sketches(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[
 
 
 def _confirmed(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links on full sets that connect what is connected within each candidate group.
-
-    A group of more than ``BLOCK`` documents is cut into blocks that share a few
-    pivots. Documents that a block ties to the main pivots are connected through
-    them; each of the others is then compared with every block of its group.
-    """
-    sizes = candidates.groupBy("component_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = stored(candidates.join(sizes, "component_id").select(
-        "id", F.col("component_id").alias("group"), "blocks",
-        F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")), "candidates")
-    texts = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    """Links on full sets that connect what is connected within each candidate group."""
+    texts = docs.join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"])
     sets = stored(texts.mapInPandas(lambda frames: _sets(frames, words), SETS), "shingle_sets")
-
-    def compared(rows: DataFrame) -> DataFrame:
-        keyed = rows.join(sets, "id").select("group", "block", "slice", "pivot", "id", "shingles")
-        return bring_together(keyed, "group", "block", "slice").mapInPandas(
-            lambda frames: _compare_sets(frames, percent), f"{LINKS}, settled boolean")
-
-    whole = members.withColumn("slice", F.lit(0)).withColumn("pivot", F.lit(False))
-    first_few = Window.partitionBy("group").orderBy(F.xxhash64("id", F.lit(1)), "id")
-    pivots = (members.where("blocks > 1").withColumn("place", F.row_number().over(first_few))
-              .where(F.col("place") <= PIVOTS).drop("place", "block")
-              .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-              .withColumn("slice", F.lit(0)).withColumn("pivot", F.lit(True)))
-    links = stored(compared(whole.unionByName(pivots)), "links")
-    alone = links.where("NOT settled").select(F.col("b").alias("id")).distinct().join(members, "id")
-    alone = stored(alone, "unsettled")
-    if alone.isEmpty():
-        return links.select("a", "b")
-    parts = alone.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("slices"))
-    against = (members.join(parts, "group")
-               .withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)"))))
-    asking = (alone.join(parts, "group").drop("block")
-              .withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
-              .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
-    rest = compared(against.unionByName(asking).withColumn("pivot", F.lit(False)))
-    return links.unionByName(rest).select("a", "b")
+    members = candidates.select("id", F.col("component_id").alias("group"))
+    return link_within_groups(members, sets, lambda data: _linked(data, percent))
 
 
 def _sets(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     hasher = WordHasher()
     for frame in frames:
         shingles = [s.tobytes() for s in shingle_sets(frame["text"].tolist(), words, hasher)]
-        yield pd.DataFrame({"id": frame["id"], "shingles": shingles})
-
-
-def _compare_sets(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    """Each document of a block with the first one it is connected to by confirmed links."""
-    for block in whole_groups(frames, ["group", "block", "slice"]):
-        ids = block["id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        order = order[np.append(True, ids[order][1:] != ids[order][:-1])]
-        pivots = np.isin(ids[order], ids[block["pivot"].to_numpy()])
-        ids = ids[order]
-        linked = _linked([np.frombuffer(block["shingles"].iloc[i], np.uint64) for i in order], percent)
-        roots = star_roots(linked)
-        settled = np.ones(len(ids), bool)
-        if pivots.any():
-            among = star_roots(linked[np.ix_(pivots, pivots)])
-            main = np.flatnonzero(pivots)[np.bincount(among).argmax()]
-            settled = roots == roots[main]
-        yield pd.DataFrame({"a": ids[roots], "b": ids, "settled": settled})
-
-
-def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+        yield pd.DataFrame({"id": frame["id"], "data": shingles})
+
+
+def _linked(data: list[bytes], percent: int) -> np.ndarray:
     """Which sets are similar enough, by intersection counts over the values that any two share."""
+    sets = [np.frombuffer(d, np.uint64) for d in data]
     sizes = np.array([len(s) for s in sets])
     _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times > 1
