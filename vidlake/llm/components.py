@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     gathered on the driver but whether links remain.
     """
     checkpoint_root(links.sparkSession)
-    named = links.select(F.col(left).alias("x"), F.col(right).alias("y")).dropna().checkpoint()
+    named = links.select(F.col(left).alias("x"), F.col(right).alias("y")).dropna().distinct().checkpoint()
     edges = named.select(_scrambled(F.col("x")).alias("a"), _scrambled(F.col("y")).alias("b"))
     ids = named.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     state = ids.select("id", _scrambled(F.col("id")).alias("root")).checkpoint()
