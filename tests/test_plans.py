@@ -88,9 +88,14 @@ def test_each_csv_record_is_parsed_once(spark, sf001):
     assert text.count("from_csv(") == 2
 
 
+def body_parses(text: str) -> int:
+    """How often a plan reads response bodies; the items in them are read one by one besides."""
+    return text.count("from_json(ArrayType(")
+
+
 def test_each_body_is_parsed_once(spark, sf001):
     text = _final_tree_text(responses.dedup_search_items_job(spark, sf001))
-    assert text.count("from_json(") == 1
+    assert body_parses(text) == 1 and text.count("from_json(") == 2
     text = _final_tree_text(responses.resume_video_crawl_job(spark, sf001))
     assert text.count("from_json(") == 1
 
@@ -98,7 +103,7 @@ def test_each_body_is_parsed_once(spark, sf001):
 @pytest.mark.parametrize("job", [responses.classify_responses_job, responses.pending_stats_requests_job])
 def test_labelling_parses_each_body_once(spark, sf001, job):
     text = _final_tree_text(job(spark, sf001))
-    assert text.count("from_json(") == (2 if job is responses.pending_stats_requests_job else 1)
+    assert body_parses(text) == (2 if job is responses.pending_stats_requests_job else 1)
 
 
 def test_raw_rows_meet_per_channel_tables_through_salted_joins(spark, sf001):

@@ -68,7 +68,7 @@ def test_consistent_channels_needs_all_twelve_months(spark):
     rows = [("c1", f"a{i}", "t", T(y, m, 3), 1) for i, (y, m) in enumerate(months[:11])]
     rows.append(("c1", "now", "t", T(2024, 8, 3), 1))
     rows += [("c2", f"b{i}", "t", T(y, m, 3), 1) for i, (y, m) in enumerate(months)]
-    got = [r.channelname for r in reports.consistent_channels(videos(spark, rows), chans).collect()]
+    got = [r.channelname for r in reports.consistent_channels(videos(spark, rows), chans, "2024-08-10").collect()]
     assert got == ["Twelve", "Twelve"]
 
 

@@ -9,14 +9,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+FULL_DATE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+LOCAL_TIME = FULL_DATE + r"([T ][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}([.][0-9]*)?)?)?\s*$"
+
+
 def parse_iso_utc(text: Column) -> Column:
-    """ISO 8601 text to a UTC wall-clock TIMESTAMP_NTZ; NULL if unreadable.
+    """ISO 8601 text to a UTC wall-clock TIMESTAMP_NTZ; NULL if unreadable or without a full date.
 
-    Offsets such as ``+08:00`` are applied, so the result does not depend on
-    the session time zone.
+    An offset such as ``+08:00`` gives an instant, counted from the epoch;
+    text without one is UTC as it stands. So the session time zone and its
+    clock changes take no part.
     """
-    instant = F.try_to_timestamp(text)
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    seconds = F.unix_micros(text.try_cast("timestamp")).cast("decimal(20,0)") / F.lit(1_000_000)
+    instant = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=seconds.cast("decimal(18,6)"))
+    return (F.when(text.rlike(LOCAL_TIME), text.try_cast("timestamp_ntz"))
+            .when(text.rlike(FULL_DATE), instant))
 
 
 def month_start(ts: Column) -> Column:

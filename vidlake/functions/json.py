@@ -41,8 +41,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse_body(body: Column, schema: T.StructType) -> Column:
-    """Parse ``body`` with ``schema``; NULL unless it is one complete JSON object."""
-    marked = T.StructType(list(schema.fields) + [T.StructField(END_MARK, T.BooleanType(), True)])
+    """Parse ``body`` with ``schema``; NULL unless it is one complete JSON object.
+
+    The objects of its ``items`` array are read one by one, so an element that
+    is no object has NULL fields and leaves its neighbours as they are.
+    """
+    items = schema["items"].dataType.elementType if "items" in schema.names else None
+    as_text = T.ArrayType(T.StringType())
+    fields = [T.StructField(f.name, as_text) if f.name == "items" else f for f in schema.fields]
+    marked = T.StructType([*fields, T.StructField(END_MARK, T.BooleanType(), True)])
     parsed = F.from_json(F.concat(F.lit("["), body, F.lit(_SUFFIX)),
                          T.ArrayType(marked, True), JSON_OPTIONS)
 
@@ -51,6 +58,9 @@ def parse_body(body: Column, schema: T.StructType) -> Column:
         complete = ((F.size(arr) == 2) & first.isNotNull()
                     & first.getField(END_MARK).isNull()
                     & F.coalesce(F.get(arr, 1).getField(END_MARK), F.lit(False)))
+        if items is not None:
+            first = first.withField("items", F.transform(
+                first.getField("items"), lambda item: F.from_json(item, items, JSON_OPTIONS)))
         return F.when(complete, first)
 
     return bind(parsed, complete_object)

@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 from vidlake.operators.hashing import row_hash
 
-DEFAULT_SALTS = 16
+LEAST_SALTS, MOST_SALTS = 16, 1024
+
+
+def salts_for(df: DataFrame) -> int:
+    """As many salts as shuffle partitions, so that the largest key can use the whole cluster."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(MOST_SALTS, max(LEAST_SALTS, partitions))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                salts: int = DEFAULT_SALTS) -> DataFrame:
+                salts: int | None = None) -> DataFrame:
     """``big.join(small, on, how)`` with each key's big rows spread over ``salts`` tasks.
 
+    By default there are as many salts as shuffle partitions.
+
     Each big row gets a salt from a hash of its own values (so a retried
     task computes the same salt), and the small side is repeated once per
     salt; a key holding a third of all rows then lands in ``salts`` join
@@ -25,6 +33,7 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"salted_join supports inner, left_semi and left_anti, not {how}")
+    salts = salts or salts_for(big)
     salted_big = big.withColumn("_salt", F.pmod(row_hash(big), F.lit(salts)))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from vidlake.operators.hashing import row_hash
 
 # Hash slices a group is first cut in, and how many slices each later level
-# merges: with both at 4096 the survivors of all slices meet in one final pass,
-# which for n = 5000 ranks at most about 2 * 10**7 rows of even the largest group.
+# merges: for n = 5000 a task then ranks at most 320,000 survivors of even the
+# largest group.
 DEFAULT_SPLITS = 4096
-FANOUT = 4096
+FANOUT = 64
 
 
 def _partial_limit_threshold(df: DataFrame) -> int:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def with_previous(df: DataFrame, key: str, order: str, col: str, out: str) -> DataFrame:
     """Add ``out``: ``col`` of the same key's previous row in ``order``.
 
-    Missing rows are skipped, not treated as zero; NULL order values sort last.
+    Missing rows are skipped, not treated as zero. A row whose order value is
+    NULL has no previous row and is none to others.
     """
     w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last())
-    return df.withColumn(out, F.lag(col).over(w))
+    return df.withColumn(out, F.when(F.col(order).isNotNull(), F.lag(col).over(w)))
 
 
 def percent_change(current: Column, previous: Column) -> Column:

@@ -105,14 +105,13 @@ def extract_popular(channels: DataFrame, responses: DataFrame, k: int = POPULAR_
     watched = channels.select("channelid").dropDuplicates()
     hits = search_items(responses, ["popular_search"]).where(F.col("videoid").isNotNull())
     titles = first_by(hits, ["channelid", "videoid"], ["seq", "response_id", "pos"], ["title"])
-    details = (parse_video_stats(responses, ["popular_stats"])
-               .withColumnRenamed("request_key", "channelid")
-               .join(watched, "channelid", "left_semi"))
+    details = parse_video_stats(responses, ["popular_stats"]).withColumnRenamed("request_key", "channelid")
     # The title test is per (channel, video), so taking each pair's first
     # detail row before the join leaves the per-video first unchanged while
     # repeated fetches of one pair shrink to a row before they shuffle.
     per_pair = first_by(details, ["channelid", "videoid"], ["seq", "response_id", "pos"],
                         ["seq", "response_id", "pos", "viewcount", "published_text"])
+    per_pair = salted_join(per_pair, watched, ["channelid"], "left_semi")
     titled = per_pair.join(titles, ["channelid", "videoid"])
     first = first_by(titled, ["videoid"], ["seq", "response_id", "pos"],
                      ["channelid", "title", "viewcount", "published_text"])
@@ -160,9 +159,10 @@ def extract_channels_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{run_folder(spark, 'extract_channels')}/channel_details")
 
 
-def extract_videos_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_videos_job(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
+                       end: str = WINDOW_END) -> DataFrame:
     df = extract_videos(read_table(spark, data_dir, "channel_stats"),
-                        read_table(spark, data_dir, "api_responses"))
+                        read_table(spark, data_dir, "api_responses"), start, end)
     back = write_videos(spark, df, f"{run_folder(spark, 'extract_videos')}/video_details")
     return back.select("channelid", "videoid", "title", "publishdate", "viewcount")
 

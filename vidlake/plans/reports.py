@@ -27,7 +27,8 @@ from vidlake.plans.load import popular_table
 from vidlake.schemas import VIDEO_COLUMNS
 from vidlake.sources.tables import read_table
 
-# Reporting range of the dashboard and as-of date of the trailing reports.
+# Reporting range of the dashboard and as-of date of the trailing reports in the
+# ``_job`` forms; the trailing reports themselves run as of today unless told.
 REPORT_START = "2023-08-11"
 REPORT_END = "2024-08-10"
 AS_OF = "2024-08-10"
@@ -68,7 +69,7 @@ def top_videos(popular: DataFrame, channels: DataFrame, n: int = 10) -> DataFram
     followed by one small merge.
     """
     slim = popular.select("channelid", "title", "viewcount", "publishdate").dropDuplicates()
-    pairs = slim.join(channels.select("channelid", "channelname"), "channelid")
+    pairs = salted_join(slim, channels.select("channelid", "channelname"), ["channelid"])
     rows = pairs.select("channelname", "title", "viewcount", "publishdate").dropDuplicates()
     return rows.orderBy(F.col("viewcount").desc_nulls_last(), F.col("channelname").asc_nulls_last(),
                         F.col("title").asc_nulls_last(), F.col("publishdate").asc_nulls_last()).limit(n)
@@ -77,7 +78,7 @@ def top_videos(popular: DataFrame, channels: DataFrame, n: int = 10) -> DataFram
 def avg_views(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """Mean views per video for each channel name (namesakes merge), highest first."""
     per_channel = videos.groupBy("channelid").agg(
-        F.sum("viewcount").alias("_views"), F.count("viewcount").alias("_counted"))
+        F.sum(F.col("viewcount").cast("decimal(28,0)")).alias("_views"), F.count("viewcount").alias("_counted"))
     pairs = per_channel.join(channels.select("channelid", "channelname"), "channelid")
     out = pairs.groupBy("channelname").agg(
         F.try_divide(F.sum("_views").cast("double"), F.sum("_counted")).alias("avg_views_per_video"))
@@ -129,17 +130,17 @@ def monthly_change(videos: DataFrame, channels: DataFrame, start: str | None = N
             .orderBy(F.col("channelname").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
-def monthly_change_trailing_year(videos: DataFrame, channels: DataFrame, as_of: str = AS_OF,
+def monthly_change_trailing_year(videos: DataFrame, channels: DataFrame, as_of: str | dt.date | None = None,
                                  months: int = 12) -> DataFrame:
     """Monthly change over the ``months`` complete months before ``as_of``'s month."""
-    lo, hi = trailing_months(as_of, months)
+    lo, hi = trailing_months(as_of or dt.date.today(), months)
     return monthly_change(videos, channels, lo.isoformat(), hi.isoformat())
 
 
-def consistent_channels(videos: DataFrame, channels: DataFrame, as_of: str = AS_OF,
+def consistent_channels(videos: DataFrame, channels: DataFrame, as_of: str | dt.date | None = None,
                         months: int = 12) -> DataFrame:
     """Names of channel rows whose id has a video in each of the last ``months`` complete months."""
-    lo, hi = trailing_months(as_of, months)
+    lo, hi = trailing_months(as_of or dt.date.today(), months)
     active = (in_range(videos, lo, hi)
               .select("channelid", month_start(F.col("publishdate")).alias("month")).dropDuplicates())
     steady = active.groupBy("channelid").agg(F.count(F.lit(1)).alias("_months")).where(
@@ -155,20 +156,20 @@ def view_outliers(videos: DataFrame, channels: DataFrame, k: float = 2.0) -> Dat
     scalar subquery: one small aggregate, no join.
     """
     threshold = videos.agg(F.avg("viewcount") + F.lit(k) * F.stddev_samp("viewcount")).scalar()
-    high = videos.where(F.col("viewcount") > threshold)
-    out = high.join(channels.select("channelid", "channelname"), "channelid")
+    high = videos.where(F.col("viewcount") > threshold).select("channelid", "title", "viewcount")
+    out = salted_join(high.dropDuplicates(), channels.select("channelid", "channelname"), ["channelid"])
     return (out.select("channelname", "title", "viewcount").dropDuplicates()
             .orderBy(F.col("viewcount").desc_nulls_last()))
 
 
-def channel_view_outliers(videos: DataFrame, channels: DataFrame, as_of: str = AS_OF,
+def channel_view_outliers(videos: DataFrame, channels: DataFrame, as_of: str | dt.date | None = None,
                           months: int = 12, k: float = 2.0) -> DataFrame:
     """Per channel, videos of the trailing months above that channel's mean plus ``k`` deviations.
 
     Thresholds are one aggregate row per channel id, joined back to the
     videos; a channel with fewer than two counted videos has none.
     """
-    lo, hi = trailing_months(as_of, months)
+    lo, hi = trailing_months(as_of or dt.date.today(), months)
     # Rows without views or channel can neither set nor pass a limit; dropping
     # them on both branches keeps the branches identical, so the video table
     # is computed once and its exchange reused.
@@ -236,8 +237,9 @@ def avg_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return avg_views(_videos(spark, data_dir), _channels(spark, data_dir))
 
 
-def monthly_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_dashboard(_videos(spark, data_dir), _channels(spark, data_dir))
+def monthly_dashboard_job(spark: SparkSession, data_dir: str, start: str = REPORT_START,
+                          end: str = REPORT_END) -> DataFrame:
+    return monthly_dashboard(_videos(spark, data_dir), _channels(spark, data_dir), start, end)
 
 
 def monthly_views_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,20 +250,20 @@ def monthly_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_change(_videos(spark, data_dir), _channels(spark, data_dir))
 
 
-def monthly_change_trailing_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_change_trailing_year(_videos(spark, data_dir), _channels(spark, data_dir))
+def monthly_change_trailing_year_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return monthly_change_trailing_year(_videos(spark, data_dir), _channels(spark, data_dir), as_of)
 
 
-def consistent_channels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consistent_channels(_videos(spark, data_dir), _channels(spark, data_dir))
+def consistent_channels_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return consistent_channels(_videos(spark, data_dir), _channels(spark, data_dir), as_of)
 
 
 def view_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return view_outliers(_videos(spark, data_dir), _channels(spark, data_dir))
 
 
-def channel_view_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_view_outliers(_videos(spark, data_dir), _channels(spark, data_dir))
+def channel_view_outliers_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return channel_view_outliers(_videos(spark, data_dir), _channels(spark, data_dir), as_of)
 
 
 def channel_month_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

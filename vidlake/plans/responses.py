@@ -26,7 +26,7 @@ from vidlake.functions.json import (error_message, error_reason, good_docs, is_g
                                     response_status, with_parsed_body)
 from vidlake.functions.text import decode_entities, parse_count
 from vidlake.operators.dedup import first_by
-from vidlake.schemas import (CHANNEL_SEARCH_BODY, CHANNELS_BODY, ERROR_BODY, SEARCH_BODY,
+from vidlake.schemas import (CHANNEL_SEARCH_BODY, CHANNELS_BODY, ERROR_BODY, PAGING_BODY, SEARCH_BODY,
                              STATS_BODY, STATS_DOCUMENT)
 from vidlake.sources.files import read_json_documents
 from vidlake.sources.tables import read_table
@@ -178,7 +178,7 @@ def resume_video_crawl(responses: DataFrame) -> DataFrame:
     search = with_parsed_body(
         responses.where(F.col("endpoint") == "video_search").select(
             "request_key", "page_token", "seq", "response_id", "http_status", "body"),
-        SEARCH_BODY, "_doc", only_if=F.col("http_status") == 200)
+        PAGING_BODY, "_doc", only_if=F.col("http_status") == 200)
     doc = F.col("_doc")
     pages = search.select(
         F.col("request_key").alias("channelid"), "page_token", "seq", "response_id",

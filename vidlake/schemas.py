@@ -51,13 +51,15 @@ _error = struct(message=S, errors=T.ArrayType(struct(reason=S)))
 
 ERROR_BODY = struct(error=_error)
 
+# The other bodies hold ``error`` as text: whatever it is, its presence makes a response bad.
+
 CHANNEL_SEARCH_BODY = struct(
-    error=_error,
+    error=S,
     items=T.ArrayType(struct(id=struct(channelId=S))),
 )
 
 CHANNELS_BODY = struct(
-    error=_error,
+    error=S,
     items=T.ArrayType(struct(
         id=S,
         snippet=struct(title=S),
@@ -65,8 +67,10 @@ CHANNELS_BODY = struct(
     )),
 )
 
+PAGING_BODY = struct(error=S, nextPageToken=S)
+
 SEARCH_BODY = struct(
-    error=_error,
+    error=S,
     nextPageToken=S,
     items=T.ArrayType(struct(
         id=struct(videoId=S),
@@ -75,7 +79,7 @@ SEARCH_BODY = struct(
 )
 
 STATS_BODY = struct(
-    error=_error,
+    error=S,
     items=T.ArrayType(struct(
         id=S,
         snippet=struct(publishedAt=S),

@@ -111,7 +111,11 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files under ``folder`` as a landing table: one row per file, ``path`` and ``content``."""
+def read_landed_files(spark: SparkSession, folder: str, dataset: str | None = None) -> DataFrame:
+    """Files under ``folder`` as a landing table: one row per file, ``path``, ``dataset`` and ``content``.
+
+    ``dataset`` says what the files hold, as the loads ask for it.
+    """
     raw = spark.read.text(folder, wholetext=True)
-    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.lit(dataset).cast("string").alias("dataset"),
+                      F.col("value").alias("content"))

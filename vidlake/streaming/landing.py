@@ -5,27 +5,24 @@ Structured Streaming query picks up new files and runs the same flattening
 as the batch jobs:
 
 * ``classify_stream`` appends every new response with its label;
-* ``first_seen_stream`` appends the first-seen search item of each video not
-  seen before, so the target holds exactly what ``dedup_search_items``
-  returns over everything landed so far, as long as responses land in fetch
-  order (later files hold larger ``seq``).
+* ``first_seen_stream`` appends each batch's first-seen search item of every
+  video. ``read_first_seen`` settles them over all batches and so returns what
+  ``dedup_search_items`` returns over everything landed so far, in whatever
+  order the responses came.
 
 Each micro-batch of ``first_seen_stream`` writes its own ``batch=<id>``
-folder with overwrite, and skips only videos of earlier batches, so a batch
-replayed after a failure rewrites the same rows rather than duplicating
-them. Both queries are meant to run with ``trigger(availableNow=True)`` from
+folder with overwrite and reads no other, so a batch replayed after a failure
+rewrites the same rows rather than duplicating them. Both queries are meant to run with ``trigger(availableNow=True)`` from
 the daily schedule, or continuously.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidlake.plans.responses import classify_responses, dedup_search_items
+from vidlake.plans.responses import classify_responses, dedup_search_items, first_seen
 from vidlake.schemas import RESPONSES
-from vidlake.sources.paths import path_exists
 
 
 def landed_responses(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,15 +45,10 @@ def classify_stream(spark: SparkSession, folder: str, target: str, checkpoint: s
 
 def first_seen_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Append first-seen search items of videos not yet in ``target``."""
+    """Append the first-seen search items of each batch under ``target``."""
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        firsts = dedup_search_items(batch)
-        if path_exists(session, target):
-            seen = session.read.parquet(target).where(F.col("batch") < batch_id).select("videoid")
-            firsts = firsts.join(seen, "videoid", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        dedup_search_items(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     writer = (landed_responses(spark, folder).writeStream.foreachBatch(append_new)
               .option("checkpointLocation", checkpoint))
@@ -66,5 +58,7 @@ def first_seen_stream(spark: SparkSession, folder: str, target: str, checkpoint:
 
 
 def read_first_seen(spark: SparkSession, target: str) -> DataFrame:
-    """The first-seen items accumulated by ``first_seen_stream``."""
-    return spark.read.parquet(target).drop("batch")
+    """The first-seen item of each video over all batches of ``first_seen_stream``."""
+    items = spark.read.parquet(target).drop("batch")
+    values = ["channelid", "title", "published", "seq", "pos"]
+    return first_seen(items, values).select("videoid", *values)
