@@ -26,7 +26,7 @@ from vidlake.sources.tables import read_table
 WINDOW = 32  # bytes of a feature
 AROUND = 64  # windows among which a feature is the rarest
 FILTER_BITS, HASHES, FILTER_FEATURES = 2048, 5, 128
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 400_000
 # Documents that one task pairs with their neighbours.
 BUCKET_ROWS = 10_000
 

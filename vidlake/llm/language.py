@@ -26,7 +26,7 @@ from vidlake.sources.tables import read_table
 FEATURES = 1 << 14
 ORDERS = (2, 3, 4)
 UNKNOWN = "und"
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 
 
 @dataclass

@@ -80,7 +80,12 @@ def _sketch(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame
 
 
 def _meetings(classes: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that met in a tree and look similar enough to be compared."""
+    """Links between documents that met in a tree and look similar enough to be compared.
+
+    A large node that keeps more than half of the node above it holds documents
+    that choose alike: they need no further branching and are all compared on
+    full sets. So the rows of a level never outgrow those of the level before.
+    """
     found, frontier = None, None
     for level in range(LEVELS):
         chosen = F.array(*[F.struct(
@@ -89,24 +94,25 @@ def _meetings(classes: DataFrame, percent: int) -> DataFrame:
             for tree in range(TREES) for branch in range(BRANCHES)])
         nodes = classes.select("rep", "bits", F.explode(chosen).alias("next"))
         if frontier is None:
-            nodes = nodes.withColumn("path", F.xxhash64("next.tree", "next.token"))
+            nodes = nodes.withColumn("path", F.xxhash64("next.tree", "next.token")).withColumn(
+                "above", F.lit(None).cast("long"))
         else:
             nodes = (nodes.withColumn("tree", F.col("next.tree")).join(frontier, ["rep", "tree"])
                      .withColumn("path", F.xxhash64("path", "next.token")))
-        nodes = nodes.select("rep", "bits", F.col("next.tree").alias("tree"), "path")
-        sizes = nodes.groupBy("path").agg(F.count("*").alias("members"), F.min("rep").alias("a"))
-        large = stored(sizes.where(F.col("members") > BLOCK), "large_nodes")
+        nodes = nodes.select("rep", "bits", F.col("next.tree").alias("tree"), "path", "above")
+        sizes = nodes.groupBy("path").agg(F.count("*").alias("members"), F.min("rep").alias("a"),
+                                          F.max("above").alias("before"))
+        alike = F.coalesce(2 * F.col("members") > F.col("before"), F.lit(False)) | F.lit(level == LEVELS - 1)
+        large = stored(sizes.where(F.col("members") > BLOCK).withColumn("alike", alike), "large_nodes")
         small = nodes.join(large, "path", "left_anti").select("path", "rep", "bits")
         links = bring_together(small, "path").mapInPandas(
             lambda frames: _compare_sketches(frames, percent), LINKS)
         found = links if found is None else found.unionByName(links)
         if large.isEmpty():
             return found
-        frontier = stored(nodes.join(large, "path").select("rep", "tree", "path", "a").distinct(),
-                          "frontier")
-        if level == LEVELS - 1:  # similar all the way down: compare them on full sets
-            return found.unionByName(frontier.select("a", F.col("rep").alias("b")))
-        frontier = frontier.drop("a")
+        held = stored(nodes.select("rep", "tree", "path").distinct().join(large, "path"), "large_members")
+        found = found.unionByName(held.where("alike").select("a", F.col("rep").alias("b")))
+        frontier = held.where("NOT alike").select("rep", "tree", "path", F.col("members").alias("above"))
     return found
 
 

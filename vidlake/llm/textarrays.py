@@ -12,7 +12,7 @@ import numpy as np
 from vidlake.llm.shipping import ship_by_value, slices
 
 # Bytes of text hashed at once; the working arrays take about 40 times as much.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
