@@ -9,10 +9,11 @@ from vidlake.session import checkpoint_root
 
 
 def _scrambled(value: Column) -> Column:
-    """A reversible scramble, so that chains of consecutive ids contract quickly too."""
-    value = value.bitwiseXOR(F.shiftleft(value, 13))
-    value = value.bitwiseXOR(F.shiftrightunsigned(value, 7))
-    return value.bitwiseXOR(F.shiftleft(value, 17))
+    """A shuffled order of ids, so that chains of consecutive ids contract quickly too.
+
+    On a single bigint this hash is a chain of reversible steps: no two ids share a value.
+    """
+    return F.xxhash64(value)
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
