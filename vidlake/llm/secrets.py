@@ -121,9 +121,12 @@ def judged(known: DataFrame, models: MarkovModels) -> DataFrame:
 
 
 def labelled_samples(known: DataFrame) -> DataFrame:
-    """Strings labelled by their format: keys and hex runs are random, other long words ordinary."""
+    """Strings labelled by their format: keys and hex runs are random, other long words ordinary.
+
+    Words with digits stay unlabelled: they may be keys in a format not known.
+    """
     keys = known.select(F.explode("base").alias("s")).where("s.rank > 0")
-    words = known.select(F.explode("candidates").alias("s"))
+    words = known.select(F.explode("candidates").alias("s")).where("NOT s.value RLIKE '[0-9]'")
     return keys.select("s.value", F.lit(True).alias("is_random")).unionByName(
         words.select("s.value", F.lit(False).alias("is_random")))
 

@@ -115,7 +115,7 @@ def choose_vocabulary(examples: DataFrame) -> np.ndarray:
     clean, clean_expected = F.col("n") - F.col("k"), F.col("n") - expected
     gain = 2 * (F.col("k") * F.log(F.col("k") / expected)
                 + F.when(clean > 0, clean * F.log(clean / clean_expected)).otherwise(0.0))
-    telling = counts.where((F.col("k") >= 2) & (F.col("k") > 3 * expected)).select("term", gain.alias("gain"))
+    telling = counts.where((F.col("k") >= 2) & (F.col("k") * F.lit(sizes.n - sizes.toxic) > 3 * clean * F.lit(sizes.toxic))).select("term", gain.alias("gain"))
     rows = telling.where("gain > 8").orderBy(F.desc("gain"), "term").limit(VOCABULARY).collect()
     return np.sort(np.array([row.term for row in rows], np.int64).astype(np.uint64))
 
