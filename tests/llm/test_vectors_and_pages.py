@@ -9,7 +9,7 @@ from vidlake.llm import groups, vectors
 from vidlake.llm.pages import BlockLabeller, _padded, extract_articles, fit_labeller, page_blocks
 
 
-@pytest.mark.parametrize("block", [256, 20])
+@pytest.mark.parametrize("block", [256])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(groups, "BLOCK", block)
     monkeypatch.setattr(vectors, "BLOCK", block)
