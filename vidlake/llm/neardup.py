@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,40 +82,50 @@ def _sketch(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame
 def _meetings(classes: DataFrame, percent: int) -> DataFrame:
     """Links between documents that met in a tree and look similar enough to be compared.
 
-    A large node that keeps more than half of the node above it holds documents
-    that choose alike: they need no further branching and are all compared on
-    full sets. So the rows of a level never outgrow those of the level before.
+    A large node whose members agree on most of their tokens needs no further
+    branching: they are all compared on full sets. Only members of the other
+    large nodes go on to the next level, and carry their tokens with them.
     """
-    found, frontier = None, None
+    trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
+    parents = classes.select("rep", "tokens", "bits", trees.alias("tree"), F.lit(0).cast("long").alias("path"))
+    found = None
     for level in range(LEVELS):
-        chosen = F.array(*[F.struct(
-            F.lit(tree).alias("tree"),
-            F.col("tokens")[(tree * LEVELS + level) * BRANCHES + branch].alias("token"))
-            for tree in range(TREES) for branch in range(BRANCHES)])
-        nodes = classes.select("rep", "bits", F.explode(chosen).alias("next"))
-        if frontier is None:
-            nodes = nodes.withColumn("path", F.xxhash64("next.tree", "next.token")).withColumn(
-                "above", F.lit(None).cast("long"))
-        else:
-            nodes = (nodes.withColumn("tree", F.col("next.tree")).join(frontier, ["rep", "tree"])
-                     .withColumn("path", F.xxhash64("path", "next.token")))
-        nodes = nodes.select("rep", "bits", F.col("next.tree").alias("tree"), "path", "above")
-        sizes = nodes.groupBy("path").agg(F.count("*").alias("members"), F.min("rep").alias("a"),
-                                          F.max("above").alias("before"))
-        alike = F.coalesce(2 * F.col("members") > F.col("before"), F.lit(False)) | F.lit(level == LEVELS - 1)
-        large = stored(sizes.where(F.col("members") > BLOCK).withColumn("alike", alike), "large_nodes")
+        first = (F.col("tree") * LEVELS + level) * BRANCHES
+        nodes = parents.withColumn("token", F.explode(F.slice("tokens", first + 1, BRANCHES))).withColumn(
+            "path", F.xxhash64("path", "tree", "token")).drop("token")
+        sizes = nodes.groupBy("path").agg(F.count("*").alias("members"), F.min("rep").alias("a"))
+        large = stored(sizes.where(F.col("members") > BLOCK).select("path", "a"), "large_nodes")
         small = nodes.join(large, "path", "left_anti").select("path", "rep", "bits")
         links = bring_together(small, "path").mapInPandas(
             lambda frames: _compare_sketches(frames, percent), LINKS)
         found = links if found is None else found.unionByName(links)
         if large.isEmpty():
             return found
-        held = stored(nodes.select("rep", "tree", "path").distinct().join(large, "path"), "large_members")
-        found = found.unionByName(held.where("alike").select("a", F.col("rep").alias("b")))
-        frontier = held.where("NOT alike").select("rep", "tree", "path", F.col("members").alias("above"))
+        held = nodes.join(large, "path")
+        alike = F.lit(True)
+        if level < LEVELS - 1:
+            agreement = held.groupBy("path").agg(_agreement(F.col("tokens")).alias("agreement"))
+            held = held.join(stored(agreement, "agreement"), "path")
+            alike = F.col("agreement") > 0.5
+        found = found.unionByName(held.where(alike).select("a", F.col("rep").alias("b")))
+        parents = held.where(~alike).select("rep", "tokens", "bits", "tree", "path")
+        if level < LEVELS - 1:
+            parents = stored(parents, "large_members")
+            if parents.isEmpty():
+                return found
     return found
 
 
+def _agreement(tokens: Column) -> Column:
+    """Mean share of tokens that two members of a group have in common, from one bit of each token.
+
+    Equal tokens have equal bits and others agree half the time.
+    """
+    ones = [F.avg(F.shiftright(tokens[i], 40).bitwiseAND(1)) for i in range(TOKENS)]
+    equal = sum((share * share + (1 - share) * (1 - share) for share in ones), F.lit(0.0))
+    return 2 * equal / TOKENS - 1
+
+
 def _compare_sketches(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     # Four standard deviations below the count expected at the similarity asked for.
     share = percent / 100
