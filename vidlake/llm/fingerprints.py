@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from vidlake.llm.shipping import ship_by_value, slices
 from vidlake.llm.textarrays import mix, seeds
+from vidlake.llm.totals import total_counts
 from vidlake.sources.tables import read_table
 
 WINDOW = 32  # bytes of a feature
@@ -33,16 +34,14 @@ BUCKET_ROWS = 10_000
 
 def byte_pair_rarity(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Information in 1/16 bits of each of the 65,536 byte pairs, over all texts of ``docs``."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(frame: pd.DataFrame) -> np.ndarray:
         seen = np.zeros(1 << 16, np.int64)
-        for frame in frames:
-            for text in frame["text"]:
-                data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-                seen += np.bincount(_pairs(data), minlength=1 << 16)
-        yield pd.DataFrame({"seen": [seen.tobytes()]})
-
-    parts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "seen binary").toLocalIterator()
-    seen = sum((np.frombuffer(part.seen, np.int64) for part in parts), np.ones(1 << 16, np.int64))
+        for text in frame["text"]:
+            data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+            seen += np.bincount(_pairs(data), minlength=1 << 16)
+        return seen
+
+    seen = 1 + total_counts(docs.select(F.col(text_col).alias("text")), count, 1 << 16)
     return np.round(-16 * np.log2(seen / seen.sum())).astype(np.int32)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vidlake.llm.shipping import ship_by_value, slices
+from vidlake.llm.totals import total_counts
 from vidlake.sources.tables import read_table
 
 FEATURES = 1 << 14
@@ -47,10 +48,8 @@ def fit_languages(docs: DataFrame, learn: Column, text_col: str = "text", lang_c
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.col(lang_col).alias("lang"), learn.alias("learn"))
     rows = rows.where("learn AND text IS NOT NULL AND lang IS NOT NULL").drop("learn")
-    parts = rows.select("text").mapInPandas(_document_frequencies, "texts long, seen binary").collect()
-    texts = sum(part.texts for part in parts)
-    seen = sum((np.frombuffer(part.seen, np.int64) for part in parts), np.zeros(FEATURES, np.int64))
-    idf = np.log((1 + texts) / (1 + seen)) + 1
+    seen = total_counts(rows.select("text"), _document_frequencies, FEATURES + 1)
+    idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
     shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (rows.select("id", "lang").withColumn("place", F.row_number().over(shuffled))
@@ -135,14 +134,14 @@ def ngram_counts(texts: list[str | None]) -> Iterator[np.ndarray | None]:
             at += len(text) + len(gap)
 
 
-def _document_frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    texts, seen = 0, np.zeros(FEATURES, np.int64)
-    for frame in frames:
-        for counts in ngram_counts(frame["text"].tolist()):
-            texts += 1
-            if counts is not None:
-                seen += counts > 0
-    yield pd.DataFrame({"texts": [texts], "seen": [seen.tobytes()]})
+def _document_frequencies(frame: pd.DataFrame) -> np.ndarray:
+    """In how many texts each feature occurs, and last the number of texts."""
+    seen = np.zeros(FEATURES + 1, np.int64)
+    for counts in ngram_counts(frame["text"].tolist()):
+        if counts is not None:
+            seen[:-1] += counts > 0
+    seen[-1] = len(frame)
+    return seen
 
 
 def _sparse_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

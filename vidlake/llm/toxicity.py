@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vidlake.llm.shipping import ship_by_value, slices, stored
 from vidlake.llm.textarrays import SLICE_BYTES, WordHasher, mix
+from vidlake.llm.totals import total_counts
 from vidlake.sources.tables import read_table
 
 PREFIXES = (4, 5, 6, 7, 8)  # bytes
@@ -155,19 +156,11 @@ def _weights(terms: bytes, counts: bytes, n_words: int, idf: np.ndarray) -> tupl
 
 def fit_toxicity(vectors: DataFrame, labels: DataFrame, terms: int) -> ToxicityModel:
     """Index the vectors of ``labels(doc_id, toxic)`` and calibrate votes by leaving each example out."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        documents, seen = 0, np.zeros(terms, np.int64)
-        for frame in frames:
-            documents += len(frame)
-            if terms:
-                found = np.frombuffer(b"".join(frame["terms"]), np.int32)
-                seen += np.bincount(found, minlength=terms)
-        yield pd.DataFrame({"documents": [documents], "seen": [seen.tobytes()]})
-
-    documents, seen = 0, np.zeros(terms, np.int64)
-    for part in vectors.mapInPandas(count, "documents long, seen binary").toLocalIterator():
-        documents, seen = documents + part.documents, seen + np.frombuffer(part.seen, np.int64)
-    idf = np.log((1 + documents) / (1 + seen)) + 1
+    def count(frame: pd.DataFrame) -> np.ndarray:
+        return np.bincount(np.frombuffer(b"".join(frame["terms"]), np.int32), minlength=terms)
+
+    seen = total_counts(vectors.select("terms"), count, terms)
+    idf = np.log((1 + vectors.count()) / (1 + seen)) + 1
     rows = vectors.join(F.broadcast(labels), "doc_id").orderBy("doc_id", "terms").collect()
     plain = [row.toxic for row in rows if not row.terms]
     rows = [row for row in rows if row.terms]
