@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from vidlake.llm import fingerprints, groups, neardup
 from vidlake.llm.components import connected_components
-from vidlake.llm.language import UNKNOWN, fit_languages, predict_languages
+from vidlake.llm.language import UNKNOWN, _first_ids, fit_languages, predict_languages
 from vidlake.llm.lengths import context_limits, length_histogram
 from vidlake.llm.mixing import mix_sources, schedule
 from vidlake.llm.packing import pack_documents, plan_sequences, token_pieces, training_sequences
@@ -79,6 +79,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
         (i, len(sets[i]), root[i], root[i] == i) for i in range(len(texts))]
 
 
+def test_language_examples_are_the_first_by_hash(spark):
+    ids = spark.range(3000).select("id", F.when(F.col("id") % 10 < 8, "aa").otherwise("bb").alias("lang"))
+    ordered = [(r.lang, r.id) for r in ids.orderBy(F.xxhash64("id"), "id").collect()]
+    expected = {i for lang in ("aa", "bb") for i in [i for k, i in ordered if k == lang][:700]}
+    assert {r.id for r in _first_ids(ids, 700).collect()} == expected
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     parts = {"aa": ["ba", "do", "ki"], "bb": ["ze", "xu", "po"], "cc": ["ñá", "él", "ün"]}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from vidlake.llm.shipping import ship_by_value, slices
+from vidlake.llm.shipping import ship_by_value, slices, stored
 from vidlake.llm.totals import total_counts
 from vidlake.sources.tables import read_table
 
@@ -51,9 +51,7 @@ def fit_languages(docs: DataFrame, learn: Column, text_col: str = "text", lang_c
     seen = total_counts(rows.select("text"), _document_frequencies, FEATURES + 1)
     idf = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
 
-    shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").withColumn("place", F.row_number().over(shuffled))
-              .where(F.col("place") <= per_language).select("id").distinct())
+    chosen = stored(_first_ids(rows.select("id", "lang"), per_language), "language_examples")
     sample = (rows.join(chosen, "id", "left_semi")
               .mapInPandas(_sparse_counts, "id string, lang string, features binary, counts binary")
               .orderBy(F.xxhash64("id", "lang"), "id", "lang").collect())
@@ -70,6 +68,23 @@ def fit_languages(docs: DataFrame, learn: Column, text_col: str = "text", lang_c
     return LanguageModel(languages, idf, weights, temperature)
 
 
+def _first_ids(ids: DataFrame, per_language: int) -> DataFrame:
+    """The ids of the first ``per_language`` rows of each language in the order of a hash.
+
+    Counts by slice of the hash tell which slices hold those rows, so only
+    these slices of a language are ever sorted together.
+    """
+    ids = ids.withColumn("order", F.xxhash64("id")).withColumn("slice", F.shiftright("order", 52))
+    lower = Window.partitionBy("lang").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices_needed = (ids.groupBy("lang", "slice").agg(F.count("*").alias("n"))
+                     .withColumn("before", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+                     .where(F.col("before") < per_language).select("lang", "slice"))
+    shuffled = Window.partitionBy("lang").orderBy("order", "id")
+    return (ids.join(slices_needed, ["lang", "slice"], "left_semi")
+            .withColumn("place", F.row_number().over(shuffled))
+            .where(F.col("place") <= per_language).select("id").distinct())
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                       keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` with ``lang_pred`` and ``lang_score`` for every row, from its whole text.
