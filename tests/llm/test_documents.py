@@ -7,13 +7,14 @@ import itertools
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vidlake.llm import fingerprints, groups, neardup
+from vidlake.llm import fingerprints, groups, neardup, toxicity
 from vidlake.llm.components import connected_components
 from vidlake.llm.language import UNKNOWN, _first_ids, fit_languages, predict_languages
 from vidlake.llm.lengths import context_limits, length_histogram
@@ -21,7 +22,7 @@ from vidlake.llm.mixing import mix_sources, schedule
 from vidlake.llm.packing import pack_documents, plan_sequences, token_pieces, training_sequences
 from vidlake.llm.secrets import find_secrets, find_secrets_job, mask_secrets
 from vidlake.llm.tokens import vocabulary_path
-from vidlake.llm.toxicity import ExampleIndex, detect_toxicity
+from vidlake.llm.toxicity import detect_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, _text string, bucket int, data string"
 
@@ -236,18 +237,31 @@ def test_fingerprints_of_equal_edited_and_next_texts(spark, monkeypatch):
     assert fingerprints.fingerprint_documents(docs.limit(0), np.ones(1 << 16, np.int32)).count() == 0
 
 
-def test_block_index_finds_the_nearest_examples():
-    rng = np.random.default_rng(6)
-    dense = (rng.random((320, 40)) * (rng.random((320, 40)) > 0.8)).astype(np.float32)
-    dense[0, 0] = 1
-    dense /= np.maximum(1e-9, np.linalg.norm(dense, axis=1))[:, None]
-    blocks = dense.reshape(-1, 32, 40)
-    index = ExampleIndex(np.arange(320), np.zeros(320), blocks, blocks.max(axis=1).T.copy())
-    for row in dense[:100]:
-        terms = np.flatnonzero(row)
-        if len(terms):
-            _, cosines = index.nearest(terms, row[terms], 10)
-            assert cosines == pytest.approx(np.sort(dense @ row)[::-1][:10], abs=1e-5)
+def test_nearest_examples_equal_direct_cosines(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON", 5)
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.choice('abc')}{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randint(1, 30)))
+             for _ in range(150)] + [None, "zz zz unseen"]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 150, 3)], "doc_id long, toxic int")
+    counts = [Counter((text or "").split()) for text in texts]
+    seen = Counter(term for count in counts for term in count)
+    vectors = [{t: (1 + np.log(n)) * (np.log((1 + len(texts)) / (1 + seen[t])) + 1) for t, n in c.items()} for c in counts]
+    lengths = [np.sqrt(sum(v * v for v in vector.values())) for vector in vectors]
+    examples = toxicity.count_examples(docs, labels, emphasis=0)
+    for r in toxicity.with_cosines(toxicity.nearest_examples(docs, examples), len(texts)).collect():
+        found = [sum(v * vectors[i].get(t, 0) for t, v in vectors[r.doc_id].items()) / lengths[i] / lengths[r.doc_id]
+                 for i in range(0, 150, 3)] if lengths[r.doc_id] else []
+        assert r.cosines == pytest.approx(sorted((c for c in found if c > 0), reverse=True)[:16], abs=1e-5)
+
+
+def test_toxic_copy_without_telling_terms_is_found(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(30)) for _ in range(100)]
+    texts[1] = texts[0]
+    marks = spark.createDataFrame([(i, int(i in (0, 50))) for i in range(100) if i != 1], "doc_id long, toxic int")
+    got = {r.doc_id: r.evidence for r in detect_toxicity(documents(spark, texts), marks, F.lit(True)).collect()}
+    assert got[1][0] == 0 and all(got.values())
 
 
 def test_toxicity_of_held_out_texts(spark):

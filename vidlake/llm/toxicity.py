@@ -1,14 +1,19 @@
-"""Toxicity by the nearest labelled examples under exact TF-IDF cosine.
+"""Toxicity by the nearest labelled examples under exact cosine of TF-IDF vectors.
 
 Terms are whole words and the first letters of longer ones, so that inflected
-and compound forms meet. Those that set toxic examples apart form the
-vocabulary. The examples' vectors lie in an inverted index whose postings are
-cut into blocks with the highest weight of each term; a block is read only if
-that bound lets it hold one of the nearest examples, which keeps the search exact.
+and compound forms meet. Every term of a text counts. Terms that are more common
+in toxic examples than chance explains weigh more, since a few insults in a long
+text would otherwise hardly move its cosines.
+
+The examples' vectors lie in an inverted index: a table for the most common
+terms, postings for all others. A term that no example has adds to the length of
+a text's vector alone, so it is settled by a join after the search.
 """
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +28,11 @@ from vidlake.llm.totals import total_counts
 from vidlake.sources.tables import read_table
 
 PREFIXES = (4, 5, 6, 7, 8)  # bytes
-VOCABULARY = 2048
+COMMON = 1024  # terms in the table
 NEIGHBOURS = 15
-BLOCK = 32
-VECTOR = "doc_id long, terms binary, counts binary, n_words long"
+TEXTS = 64  # searched at once
+FOUND = ("doc_id long, ids array<long>, toxic array<int>, products array<double>, square double, "
+         "others array<long>, counts array<double>")
 
 
 class TermHasher(WordHasher):
@@ -58,128 +64,163 @@ class TermHasher(WordHasher):
 
 
 @dataclass
-class ExampleIndex:
-    """Inverted index of example vectors; term rows, block columns."""
+class ExampleCounts:
+    """Terms of labelled examples in the small form that is sent to executors."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    vectors: np.ndarray  # block x example x term
-    highest: np.ndarray  # term x block
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples."""
-        bounds = weights @ self.highest[terms]
-        places, scores = np.zeros(0, np.int64), np.zeros(0)
-        order = np.argsort(-bounds, kind="stable")
-        for start in range(0, len(order), 8):
-            if len(scores) >= k and bounds[order[start]] <= scores[k - 1]:
-                break
-            blocks = order[start:start + 8]
-            found = self.vectors[blocks][:, :, terms] @ weights
-            places = np.append(places, (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel())
-            scores = np.append(scores, found.ravel())
-            best = np.lexsort((places, -scores))[:k]
-            places, scores = places[best], scores[best]
-        real = places < len(self.ids)
-        return places[real], scores[real]
+    terms: np.ndarray  # sorted hashes
+    weights: np.ndarray  # of each term: IDF times emphasis
+    documents: np.ndarray  # of each term, how many examples have it
+    places: np.ndarray  # those examples, term by term
+    counts: np.ndarray
+
+    def index(self) -> ExampleIndex:
+        term = np.repeat(np.arange(len(self.terms), dtype=np.int32), self.documents)
+        values = (1 + np.log(self.counts, dtype=np.float32)) * self.weights.astype(np.float32)[term]
+        values /= np.sqrt(np.bincount(self.places, values * values, len(self.ids))).astype(np.float32)[self.places]
+        common = np.argsort(-self.documents, kind="stable")[:COMMON]
+        column = np.full(len(self.terms), -1, np.int32)
+        column[common] = np.arange(len(common))
+        inside = column[term] >= 0
+        table = np.zeros((len(common), len(self.ids)), np.float32)
+        table[column[term[inside]], self.places[inside]] = values[inside]
+        bounds = np.append(0, np.cumsum(np.where(column < 0, self.documents, 0)))
+        return ExampleIndex(self.ids, self.toxic, self.terms, self.weights, column, table, bounds,
+                            self.places[~inside].astype(np.int64), values[~inside])
 
 
 @dataclass
-class ToxicityModel:
-    idf: np.ndarray
-    index: ExampleIndex
-    plain_rate: float
-    steps: tuple[np.ndarray, np.ndarray]
-
-
-def choose_vocabulary(examples: DataFrame) -> np.ndarray:
-    """Up to ``VOCABULARY`` term hashes that occur in toxic examples far more than in others.
+class ExampleIndex:
+    """Vectors of labelled examples by term; ``terms`` are sorted hashes."""
 
-    ``examples`` has ``text`` and ``toxic``. Terms rank by the log-likelihood
-    ratio of their document counts in the two classes.
-    """
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = TermHasher()
-        for frame in frames:
-            seen = [np.unique(np.concatenate(pair)) for pair in hasher.texts(frame["text"].tolist())]
-            toxic = np.repeat(frame["toxic"].to_numpy().astype(np.int64), [len(s) for s in seen])
-            terms, place = np.unique(np.concatenate(seen), return_inverse=True)
-            yield pd.DataFrame({"term": terms.astype(np.int64), "documents": np.bincount(place),
-                                "toxic": np.bincount(place, toxic).astype(np.int64)})
-
-    sizes = examples.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    if not sizes.toxic or sizes.toxic == sizes.n:
-        return np.zeros(0, np.uint64)
-    counts = (examples.select("text", "toxic").mapInPandas(count, "term long, documents long, toxic long")
-              .groupBy("term").agg(F.sum("documents").alias("n"), F.sum("toxic").alias("k")))
-    expected = F.col("n") * F.lit(sizes.toxic / sizes.n)
-    clean, clean_expected = F.col("n") - F.col("k"), F.col("n") - expected
-    gain = 2 * (F.col("k") * F.log(F.col("k") / expected)
-                + F.when(clean > 0, clean * F.log(clean / clean_expected)).otherwise(0.0))
-    telling = counts.where((F.col("k") >= 2) & (F.col("k") * F.lit(sizes.n - sizes.toxic) > 3 * clean * F.lit(sizes.toxic))).select("term", gain.alias("gain"))
-    rows = telling.where("gain > 8").orderBy(F.desc("gain"), "term").limit(VOCABULARY).collect()
-    return np.sort(np.array([row.term for row in rows], np.int64).astype(np.uint64))
-
-
-def term_vectors(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """``(doc_id, terms, counts, n_words)``: vocabulary positions in each whole text, and how often."""
+    ids: np.ndarray
+    toxic: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray  # of each term: IDF times emphasis
+    column: np.ndarray  # of each term in the table, or -1
+    table: np.ndarray  # common term x example
+    bounds: np.ndarray  # of each term's postings
+    places: np.ndarray
+    values: np.ndarray
+
+    def products(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Scalar products of vectors, given as term positions and values, with all examples."""
+        common = np.zeros((len(texts), len(self.table)), np.float32)
+        for row, (terms, values) in zip(common, texts):
+            column = self.column[terms]
+            row[column[column >= 0]] = values[column >= 0]
+        found = common @ self.table
+        for row, (terms, values) in zip(found, texts):
+            start, end = self.bounds[terms], self.bounds[terms + 1]
+            some = end > start
+            if some.any():
+                pairs = list(zip(start[some].tolist(), end[some].tolist()))
+                values = np.repeat(values[some], (end - start)[some])
+                values *= np.concatenate([self.values[a:b] for a, b in pairs])
+                row += np.bincount(np.concatenate([self.places[a:b] for a, b in pairs]), values, len(row))
+        return found
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the places of the ``k`` nearest examples that share a term, and their products."""
+        for row in self.products(texts):
+            best = np.flatnonzero(row >= np.partition(row, -k)[-k]) if len(row) > k else np.arange(len(row))
+            best = best[np.lexsort((self.ids[best], -row[best]))][:k]
+            best = best[row[best] > 0]
+            yield best, row[best].astype(float)
+
+
+def _term_counts(hasher: TermHasher, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text its distinct terms and how often it has them."""
+    for pair in hasher.texts(texts):
+        terms, counts = np.unique(np.concatenate(pair), return_counts=True)
+        yield terms, counts
+
+
+def _positions(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``terms`` stand in the sorted ``known``, and which of them do."""
+    if not len(known):
+        return np.zeros(len(terms), np.int64), np.zeros(len(terms), bool)
+    place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+    return place, known[place] == terms
+
+
+def count_examples(docs: DataFrame, labels: DataFrame, emphasis: float) -> ExampleCounts:
+    """Every term of the texts in ``labels(doc_id, toxic)``, with IDF over all ``docs``."""
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = TermHasher()
-        near = np.zeros(1 << 20, bool)  # most terms are ruled out by 20 bits of their hash
-        near[(vocabulary >> np.uint64(44)).astype(np.int64)] = True
         for frame in frames:
-            out = []
-            for words, prefixes in hasher.texts(frame["text"].tolist()):
-                hashes = np.concatenate([words, prefixes])
-                hashes = hashes[near[(hashes >> np.uint64(44)).astype(np.int64)]]
-                place = np.searchsorted(vocabulary, hashes)
-                place = place[vocabulary[np.minimum(place, len(vocabulary) - 1)] == hashes] if len(place) else place
-                terms, counts = np.unique(place, return_counts=True)
-                out.append((terms.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), len(words)))
-            made = pd.DataFrame(out, columns=["terms", "counts", "n_words"])
-            made.insert(0, "doc_id", frame["doc_id"].to_numpy())
-            yield made
-
-    return docs.select("doc_id", "text").mapInPandas(vectors, VECTOR)
-
-
-def _weights(terms: bytes, counts: bytes, n_words: int, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit TF-IDF vector; the last term stands for all words outside the vocabulary."""
-    places = np.frombuffer(terms, np.int32)
-    if not len(places):
-        return places, np.zeros(0)
-    values = np.frombuffer(counts, np.int32) * idf[places]
-    places = np.append(places, len(idf)).astype(np.int64)
-    values = np.append(values, 0.02 * n_words)
-    return places, values / np.sqrt(values @ values)
-
-
-def fit_toxicity(vectors: DataFrame, labels: DataFrame, terms: int) -> ToxicityModel:
-    """Index the vectors of ``labels(doc_id, toxic)`` and calibrate votes by leaving each example out."""
+            made = [(terms.tobytes(), counts.astype(np.int32).tobytes())
+                    for terms, counts in _term_counts(hasher, frame["text"].tolist())]
+            yield frame[["doc_id", "toxic"]].join(pd.DataFrame(made, frame.index, ["terms", "counts"]))
+
+    rows = (docs.join(F.broadcast(labels), "doc_id").select("doc_id", "toxic", "text")
+            .mapInPandas(vectors, "doc_id long, toxic int, terms binary, counts binary").toArrow())
+    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    hashes = [np.frombuffer(terms.as_py(), np.uint64) for terms in rows["terms"]]
+    counts = np.concatenate([np.zeros(0, np.int32), *(np.frombuffer(c.as_py(), np.int32) for c in rows["counts"])])
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    del rows
+    example = np.repeat(np.arange(len(ids), dtype=np.min_scalar_type(len(ids))), [len(h) for h in hashes])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    known = np.unique(hashes)
+    term = np.searchsorted(known, hashes).astype(np.int32)
+    del hashes
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
     def count(frame: pd.DataFrame) -> np.ndarray:
-        return np.bincount(np.frombuffer(b"".join(frame["terms"]), np.int32), minlength=terms)
-
-    seen = total_counts(vectors.select("terms"), count, terms)
-    idf = np.log((1 + vectors.count()) / (1 + seen)) + 1
-    rows = vectors.join(F.broadcast(labels), "doc_id").orderBy("doc_id", "terms").collect()
-    plain = [row.toxic for row in rows if not row.terms]
-    rows = [row for row in rows if row.terms]
-    made = [_weights(row.terms, row.counts, row.n_words, idf) for row in rows]
-    # Examples that share their weightiest term lie together, which keeps the blocks' bounds tight.
-    order = sorted(range(len(rows)), key=lambda i: (made[i][0][made[i][1][:-1].argmax()], rows[i].doc_id))
-    dense = np.zeros((-(-len(rows) // BLOCK) * BLOCK, terms + 1), np.float32)
-    for place, i in enumerate(order):
-        dense[place, made[i][0]] = made[i][1]
-    blocks = dense.reshape(-1, BLOCK, terms + 1)
-    toxic = np.array([rows[i].toxic for i in order], float)
-    highest = blocks.max(axis=1).T.copy() if len(rows) else np.zeros((terms + 1, 0), np.float32)
-    index = ExampleIndex(np.array([rows[i].doc_id for i in order]), toxic, blocks, highest)
-    votes = []
-    for place, i in enumerate(order):
-        near, cosines = index.nearest(*made[i], NEIGHBOURS + 1)
-        votes.append(_vote(toxic[near[near != place]], cosines[near != place]))
-    rate = (sum(plain) + 0.5) / (len(plain) + 1) if plain or rows else 0.0
-    return ToxicityModel(idf, index, float(rate), _calibration(np.array(votes), toxic))
+        seen, hasher = np.zeros(len(shared.value), np.int64), TermHasher()
+        for pair in hasher.texts(frame["text"].tolist()):
+            place, found = _positions(shared.value, np.unique(np.concatenate(pair)))
+            seen[place[found]] += 1
+        return seen
+
+    weights = np.log((1 + docs.count()) / (1 + total_counts(docs.select("text"), count, len(known)))) + 1
+    n, rate = np.bincount(term, minlength=len(known)), toxic.mean() if len(toxic) else 0.0
+    surplus = np.bincount(term, toxic[example], len(known)) - n * rate
+    weights *= 1 + emphasis * np.maximum(0, surplus / np.sqrt(n * rate * (1 - rate) + 1))
+    order = np.argsort(term, kind="stable")
+    return ExampleCounts(ids, toxic, known, weights, n, example[order], counts[order])
+
+
+def nearest_examples(docs: DataFrame, examples: ExampleCounts) -> DataFrame:
+    """For every text the nearest examples, one more than vote, and the terms that no example has."""
+    shared = docs.sparkSession.sparkContext.broadcast({"counts": zlib.compress(pickle.dumps(vars(examples)), 1)})
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, hasher = shared.value, TermHasher()
+        if "index" not in kept:  # later tasks of this worker process find it there
+            kept["index"] = ExampleCounts(**pickle.loads(zlib.decompress(kept["counts"]))).index()
+        known = kept["index"]
+        for frame in frames:
+            ids, out = frame["doc_id"].tolist(), []
+            for start in range(0, len(frame), TEXTS):
+                texts, others = [], []
+                for terms, counts in _term_counts(hasher, frame["text"].iloc[start:start + TEXTS].tolist()):
+                    counts = 1 + np.log(counts)
+                    place, found = _positions(known.terms, terms)
+                    texts.append((place[found], counts[found] * known.weights[place[found]]))
+                    others.append((terms[~found].astype(np.int64), counts[~found]))
+                for (best, products), (_, values), other in zip(known.nearest(texts, NEIGHBOURS + 1), texts, others):
+                    out.append((ids[len(out)], known.ids[best], known.toxic[best], products,
+                                float(values @ values), *other))
+            yield pd.DataFrame(out, columns=["doc_id", "ids", "toxic", "products", "square", "others", "counts"])
+
+    return docs.select("doc_id", "text").mapInPandas(search, FOUND)
+
+
+def with_cosines(found: DataFrame, total: int) -> DataFrame:
+    """Turn ``products`` into ``cosines`` by the whole length of each text's vector."""
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "toxicity_neighbours")
+    others = found.select("row", F.explode(F.arrays_zip("others", "counts")).alias("other")).select(
+        "row", F.col("other.others").alias("term"), F.col("other.counts").alias("count"))
+    # Stored, so that Spark can split the join at a term that many texts have.
+    documents = stored(others.groupBy("term").agg(F.count("*").alias("documents")), "toxicity_other_terms")
+    weight = F.col("count") * (F.log((1 + F.lit(total)) / (1 + F.col("documents"))) + 1)
+    squares = others.join(documents, "term").groupBy("row").agg(F.sum(weight * weight).alias("other_square"))
+    length = F.sqrt(F.col("square") + F.coalesce("other_square", F.lit(0.0)))
+    return found.join(squares, "row", "left").select(
+        "doc_id", "ids", "toxic", F.transform("products", lambda p: p / length).alias("cosines"))
 
 
 def _vote(toxic: np.ndarray, cosines: np.ndarray) -> float:
@@ -204,48 +245,38 @@ def _calibration(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.n
     return np.array([v / n for v, _, n in groups]), np.array([(t + 0.1) / (n + 0.2) for _, t, n in groups])
 
 
-def score_toxicity(vectors: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score, evidence)``: the chance of label 1 and the ids of the nearest examples.
-
-    A text without any term of the vocabulary has no neighbours; its score is
-    the share of toxic ones among such examples.
-    """
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        for frame in frames:
-            scores, evidence = [], []
-            for terms, counts, n_words in zip(frame["terms"], frame["counts"], frame["n_words"]):
-                if terms:
-                    near, cosines = known.index.nearest(*_weights(terms, counts, n_words, known.idf), NEIGHBOURS)
-                    vote = _vote(known.index.toxic[near], cosines)
-                    scores.append(float(np.interp(vote, *known.steps)))
-                    evidence.append(known.index.ids[near].tolist())
-                else:
-                    scores.append(known.plain_rate)
-                    evidence.append([])
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": scores, "evidence": evidence})
-
-    return vectors.mapInPandas(score, "doc_id long, score double, evidence array<long>")
-
-
 def detect_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id",
-                    text_col: str = "text", examples: int = 10_000) -> DataFrame:
+                    text_col: str = "text", examples: int = 10_000, emphasis: float = 0.3) -> DataFrame:
     """Score every row of ``docs`` from its whole text, learning from ``labels(doc_id, toxic)``.
 
     Only labels where ``learn`` (on ``doc_id``) holds and ``toxic`` is 0 or 1
     are used, and of these at most ``examples``, picked by a hash of the id; an
-    id labelled both ways counts as toxic. Returns ``doc_id``, ``score`` and
-    ``evidence``. Without labels of both classes all scores are the one rate known.
+    id labelled both ways counts as toxic. A term's weight grows by ``emphasis``
+    for each standard deviation by which toxic examples have it more often than
+    chance; 0 gives plain TF-IDF. Returns ``doc_id``, ``score``, the chance of
+    label 1, and ``evidence``, the ids of the nearest examples. A text that
+    shares no term with any example scores like one with harmless neighbours.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     picked = stored(labels.where(learn & F.col("toxic").isin(0, 1)).groupBy("doc_id")
-                    .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples),
+                    .agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples),
                     "toxicity_examples")
-    vocabulary = choose_vocabulary(docs.join(F.broadcast(picked), "doc_id"))
-    vectors = stored(term_vectors(docs, vocabulary), "toxicity_vectors")
-    return score_toxicity(vectors, fit_toxicity(vectors, picked, len(vocabulary)))
+    found = stored(with_cosines(nearest_examples(docs, count_examples(docs, picked, emphasis)), docs.count()),
+                   "toxicity_cosines")
+    votes, toxic = [], []
+    for row in found.join(F.broadcast(picked.withColumnRenamed("toxic", "label")), "doc_id").orderBy("doc_id").collect():
+        other = np.array(row.ids, np.int64) != row.doc_id  # each example is judged by the others
+        votes.append(_vote(np.array(row.toxic)[other][:NEIGHBOURS], np.array(row.cosines)[other][:NEIGHBOURS]))
+        toxic.append(row.label)
+    steps = _calibration(np.array(votes), np.array(toxic, float))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            votes = [_vote(t[:NEIGHBOURS], c[:NEIGHBOURS]) for t, c in zip(frame["toxic"], frame["cosines"])]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "score": np.interp(votes, *steps),
+                                "evidence": [ids[:NEIGHBOURS] for ids in frame["ids"]]})
+
+    return found.mapInPandas(score, "doc_id long, score double, evidence array<long>")
 
 
 def detect_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
