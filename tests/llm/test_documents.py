@@ -219,6 +219,21 @@ def test_random_strings_are_found_and_masked(spark):
     assert last[600] == "see [SECRET] there" and last[0].endswith("secret: [SECRET]")
 
 
+@pytest.mark.parametrize("length, least", [(20, 0.97), (40, 0.99)])
+def test_keys_of_common_alphabets_are_found(spark, length, least):
+    rng = random.Random(9)
+    parts = "ing tion er the and lyre stand ment ous".split()
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    # Made-up keys, none in a known format.
+    keys = ["".join(rng.choices(letters, k=length)) for letters in (upper + lower + digits, upper + digits)
+            for _ in range(200)]
+    texts = [f"see {key} there" for key in keys] + ["".join(rng.choices(parts, k=8)) for _ in range(1500)]
+    got = {r.doc_id: r.spans for r in find_secrets(documents(spark, texts)).collect()}
+    for first in (0, 200):
+        assert sum(bool(got[i]) for i in range(first, first + 200)) >= least * 200
+    assert sum(bool(got[i]) for i in range(400, 1900)) <= 3
+
+
 def test_fingerprints_of_equal_edited_and_next_texts(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "BUCKET_ROWS", 7)
     rng = random.Random(5)

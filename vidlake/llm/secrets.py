@@ -24,6 +24,10 @@ HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+LETTERS, DIGITS = ALPHABET[:52], ALPHABET[52:62]
+# What keys are commonly written in: base64 in both forms, letters with digits, and one case only.
+KEY_ALPHABETS = (LETTERS + DIGITS + "+/", LETTERS + DIGITS + "-_", LETTERS + DIGITS, LETTERS[:26] + DIGITS,
+                 LETTERS[26:] + DIGITS)
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 MASK = "[SECRET]"
@@ -72,20 +76,33 @@ def find_known(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return rows.withColumn("candidates", apart)
 
 
+def made_keys(spark: SparkSession, number: int) -> DataFrame:
+    """``(value, is_random)``: random strings of 16 to 64 characters, dealt evenly over ``KEY_ALPHABETS``."""
+    alphabets = F.array(*[F.lit(alphabet) for alphabet in KEY_ALPHABETS])
+    keys = spark.range(number).select("id", F.get(alphabets, F.col("id") % len(KEY_ALPHABETS)).alias("alphabet"),
+                                      (F.pmod(F.xxhash64("id"), F.lit(49)) + 16).cast("int").alias("length"))
+    places = F.transform(F.sequence(F.lit(1), "length"), lambda i: F.pmod(F.xxhash64("id", i), F.length("alphabet")) + 1)
+    characters = F.transform(places, lambda place: F.substr("alphabet", place.cast("int"), F.lit(1)))
+    return keys.select(F.array_join(characters, "").alias("value"),
+                       F.lit(True).alias("is_random"))
+
+
 def train_models(samples: DataFrame, per_class: int = 20_000) -> MarkovModels:
-    """Fit both models on ``samples(value, is_random)``.
+    """Fit both models on ``samples(value, is_random)`` and as many made keys.
 
     At most ``per_class`` distinct strings of each class are used, picked by
-    hash. The threshold is the margin that 999 of 1,000 ordinary samples stay
-    under, and never less than 10 nats.
+    hash. A quarter of them is held out to set the threshold: halfway between
+    the scores that 999 of 1,000 ordinary strings stay under and 999 of 1,000
+    random ones exceed, or the former where the classes overlap.
     """
-    picked = None
+    picked = made_keys(samples.sparkSession, per_class)
     for is_random in (True, False):
-        part = (samples.where(F.col("is_random") == is_random).select("value", "is_random").distinct()
-                .orderBy(F.xxhash64("value"), "value").limit(per_class))
-        picked = part if picked is None else picked.unionByName(part)
-    picked = stored(picked.where("length(value) > 1"), "secret_samples")
-    pairs = picked.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
+        picked = picked.unionByName(
+            samples.where(F.col("is_random") == is_random).select("value", "is_random").distinct()
+            .orderBy(F.xxhash64("value"), "value").limit(per_class))
+    held_out = F.pmod(F.xxhash64("value", F.lit("held out")), F.lit(4)) == 0
+    picked = stored(picked.where("length(value) > 1").withColumn("held_out", held_out), "secret_samples")
+    pairs = picked.where("NOT held_out").select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = pairs.groupBy("pair", "is_random").agg(F.count("*").alias("n")).collect()
     size = len(ALPHABET) + 1
     seen = {flag: [[0.1] * size for _ in range(size)] for flag in (True, False)}
@@ -94,10 +111,12 @@ def train_models(samples: DataFrame, per_class: int = 20_000) -> MarkovModels:
     ratios = [math.log(r / sum(random_row)) - math.log(o / sum(ordinary_row))
               for random_row, ordinary_row in zip(seen[True], seen[False])
               for r, o in zip(random_row, ordinary_row)]
-    models = MarkovModels(ratios, 10.0)
-    high = picked.where("NOT is_random").agg(
-        F.percentile(_ratio(F.col("value"), models), 0.999).alias("high")).first().high
-    return MarkovModels(ratios, max(10.0, high or 0.0))
+    scores = picked.where("held_out").select("is_random", _ratio(F.col("value"), MarkovModels(ratios, 0.0)).alias("score"))
+    ends = scores.agg(F.percentile(F.when(~F.col("is_random"), F.col("score")), 0.999).alias("ordinary"),
+                      F.percentile(F.when(F.col("is_random"), F.col("score")), 0.001).alias("random")).first()
+    if ends.ordinary is None or ends.random is None:
+        return MarkovModels(ratios, 0.0)
+    return MarkovModels(ratios, max(ends.ordinary, (ends.ordinary + ends.random) / 2))
 
 
 def _pairs(value: Column) -> Column:
