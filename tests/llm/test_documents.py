@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -80,6 +81,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
         (i, len(sets[i]), root[i], root[i] == i) for i in range(len(texts))]
 
 
+def test_sketches_that_agree_by_bad_luck_in_few_tokens_are_compared():
+    one, other = bytes(32), bytes(14) + bytes([1] * 18)
+    frame = pd.DataFrame({"path": [5, 5], "rep": [1, 2], "bits": [one, other]})
+    found = pd.concat(neardup._compare_sketches(iter([frame]), 80))
+    assert found.to_numpy().tolist() == [[1, 2]]
+
+
 def test_language_examples_are_the_first_by_hash(spark):
     ids = spark.range(3000).select("id", F.when(F.col("id") % 10 < 8, "aa").otherwise("bb").alias("lang"))
     ordered = [(r.lang, r.id) for r in ids.orderBy(F.xxhash64("id"), "id").collect()]

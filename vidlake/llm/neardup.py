@@ -127,9 +127,10 @@ def _agreement(tokens: Column) -> Column:
 
 
 def _compare_sketches(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
-    # Four standard deviations below the count expected at the similarity asked for.
+    # So far below the count expected at the similarity asked for that the sketches, which all
+    # trees share, miss far fewer pairs than the trees do; links are confirmed on full sets.
     share = percent / 100
-    needed = TOKENS * share - 4 * (TOKENS * share * (1 - share)) ** 0.5
+    needed = TOKENS * share - 5.2 * (TOKENS * share * (1 - share)) ** 0.5
     ends: list[np.ndarray] = []
     for group in whole_groups(frames, ["path"]):
         ids, rows = np.unique(group["rep"].to_numpy(), return_index=True)
