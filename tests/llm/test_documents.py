@@ -35,7 +35,7 @@ def documents(spark, texts, **columns):
     return spark.createDataFrame(made, DOCS)
 
 
-ODD = [None, "", " \n\t ", "one", "one", "ONE", "a b", "a  b", "é" * 5000, "word " * 30_000, "\0 \x0b x", "🙂 b c d e"]
+ODD = [None, "", " \n\t ", "a<|endoftext|>b", "one", "one", "ONE", "a b", "a  b", "é" * 5000, "word " * 30_000, "\0 \x0b x", "🙂 b c d e"]
 
 
 def words(text, rng, change=0.0):
@@ -116,7 +116,6 @@ def test_packing_keeps_every_token_in_place(spark):
     docs = documents(spark, texts)
     got = pack_documents(docs, vocabulary_path(), capacity=128).collect()
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.piece)
