@@ -14,6 +14,7 @@ import heapq
 import json
 import re
 from collections.abc import Callable, Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from vidlake.sources.tables import read_table
 # vocabulary file never join two such chunks, so each is encoded on its own.
 CHUNK = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
 KEPT_CHUNKS = 200_000  # beyond so many, chunks that the next texts lack are forgotten
-AT_ONCE = 8_000_000  # characters encoded together, unless one text is longer
+AT_ONCE = 4_000_000  # characters encoded together, unless one text is longer
 
 
 class PairCoder:
@@ -64,6 +65,20 @@ class PairCoder:
         self.rules = Tokenizer.from_str(spec)
         self.joined_bytes = byte_letters() if (parsed["decoder"] or {}).get("type") == "ByteLevel" else None
         self.known: dict[str, bytes] = {}
+        self.plain = self._plain_words()
+
+    def _plain_words(self) -> tuple[str, Callable[[str], str]] | None:
+        """How the file's rules write a space and ASCII letters, if they keep such letters together."""
+        for fold in (str, str.lower):
+            words = self._cut(" " + ascii_letters)
+            if len(words) == 1 and words[0].endswith(fold(ascii_letters)):
+                return words[0][:-len(ascii_letters)], fold
+        return None
+
+    def _cut(self, text: str) -> list[str]:
+        """The words of a text after the file's rules have normalised it."""
+        normal = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
+        return [word for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(normal)]
 
     def words(self, words: list[str]) -> list[bytes]:
         """The ids of each word after all merges, as little-endian unsigned 32-bit integers."""
@@ -117,10 +132,14 @@ class PairCoder:
 
     def learn(self, chunks: list[str]) -> dict[str, bytes]:
         """The ids of each chunk, after the file's rules have normalised it and cut it into words."""
-        normalize = self.rules.normalizer.normalize_str if self.rules.normalizer else str
-        cut, words, ends = self.rules.pre_tokenizer.pre_tokenize_str, [], [0]
+        words, ends = [], [0]
+        space, fold = self.plain or ("", str)
         for chunk in chunks:
-            words += [word for word, _ in cut(normalize(chunk))]
+            letters = chunk[1:]
+            if self.plain and chunk[0] == " " and letters.isalpha() and letters.isascii():
+                words.append(space + fold(letters))
+            else:
+                words += self._cut(chunk)
             ends.append(len(words))
         distinct = list(dict.fromkeys(words))
         ids = dict(zip(distinct, self.words(distinct)))
@@ -151,31 +170,30 @@ class PairCoder:
         return bytes(map(self.joined_bytes.__getitem__, "".join(names))).decode("utf-8", "replace")
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every row: the whole text's ids, little-endian unsigned 32-bit.
 
-    A null text counts as empty and has no ids. Repeated rows and null ids
-    stay as they are. The program that calls reads ``vocabulary``, a file.
+    With ``decode`` there is also ``text``, what the ids stand for. A null
+    text counts as empty and has no ids. Repeated rows and null ids stay as
+    they are. The program that calls reads ``vocabulary``, a file.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
-    def encode(coder: PairCoder, texts: pa.Array) -> list[pa.Array]:
+    def work(coder: PairCoder, texts: pa.Array) -> list[pa.Array]:
         values = texts.to_pylist()
         sizes = [len(text or "") for text in values]
-        return [pa.array([ids for start, end in slices(sizes, AT_ONCE) for ids in coder.encode(values[start:end])],
-                         pa.binary())]
+        ids = [found for start, end in slices(sizes, AT_ONCE) for found in coder.encode(values[start:end])]
+        return [pa.array(ids, pa.binary()), *([pa.array(map(coder.decode, ids), pa.string())] if decode else [])]
 
-    return _with_coder(rows, vocabulary, encode, "ids binary")
+    return _with_coder(rows, vocabulary, work, "ids binary", *(["text string"] if decode else []))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """``(doc_id, ids, text)``: the text that the ids of each row stand for; null ids give an empty one."""
+    """``(doc_id, text)``: the text that the ids of each row stand for; null ids give an empty one."""
     rows = encoded.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(ids_col), F.lit(b"")).alias("ids"))
-
-    def decode(coder: PairCoder, ids: pa.Array) -> list[pa.Array]:
-        return [ids, pa.array([coder.decode(value.as_py()) for value in ids], pa.string())]
-
-    return _with_coder(rows, vocabulary, decode, "ids binary", "text string")
+    return _with_coder(rows, vocabulary, lambda coder, ids: [
+        pa.array([coder.decode(value.as_py()) for value in ids], pa.string())], "text string")
 
 
 def _with_coder(rows: DataFrame, vocabulary: str, work: Callable[[PairCoder, pa.Array], list[pa.Array]],
@@ -196,7 +214,7 @@ def _with_coder(rows: DataFrame, vocabulary: str, work: Callable[[PairCoder, pa.
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     vocabulary = vocabulary_path(name="word_bpe_49k.json")
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary, decode=True)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

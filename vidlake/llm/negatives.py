@@ -125,7 +125,10 @@ def pack_trees(points: DataFrame, length: int) -> DataFrame:
                              "ids": [ids[leaf].tobytes() for leaf in cut], "data": [values[leaf].tobytes() for leaf in cut]})
 
     spread = points.repartitionByRange(trees, "label", "along", F.xxhash64("vec_id"))
-    return stored(spread.select("vec_id", "label", "data").mapInPandas(pack, LEAVES), "box_trees")
+    packed = stored(spread.select("vec_id", "label", "data").mapInPandas(pack, LEAVES), "box_trees")
+    # Partitions can be smaller than asked for; neighbours then share a tree.
+    last = packed.agg(F.max("tree").alias("last")).first().last or 0
+    return packed.withColumn("tree", F.floor(F.col("tree") * min(trees, last + 1) / (last + 1)).cast("int"))
 
 
 def search_trees(leaves: DataFrame, length: int, asks: DataFrame, same: bool, count: int,
