@@ -6,6 +6,8 @@ import contextlib
 import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from vidlake.plans import reports
 from vidlake.schemas import CHANNEL_DETAILS, VIDEO_DETAILS
 
@@ -73,3 +75,13 @@ def test_salted_join_accepts_map_columns(spark):
     big = spark.createDataFrame([("a", {"k": 1}), ("b", {"k": 2})], "channelid string, props map<string,int>")
     small = spark.createDataFrame([("a",)], "channelid string")
     assert [r.channelid for r in salted_join(big, small, ["channelid"]).collect()] == ["a"]
+
+
+def test_only_hot_keys_are_copied(spark):
+    from vidlake.operators.joins import hot_keys
+
+    big = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(
+        F.concat(F.lit("c"), F.col("id") % 20_000)).alias("channelid"))
+    found = hot_keys(big, "channelid")
+    assert "hot" in found and len(found) <= 50
+    assert hot_keys(big.limit(0), "channelid") == []

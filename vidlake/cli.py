@@ -16,10 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.plans import chains, checks, extract, load, monitoring, reports, responses, storage
+from vidlake.plans import (chains, checks, daily, extract, history, intake, load, monitoring, reports, responses,
+                           storage)
 from vidlake.session import build_session
 
-MODULES = (reports, responses, extract, load, checks, monitoring, storage, chains)
+MODULES = (reports, responses, extract, load, checks, monitoring, storage, chains, daily, history, intake)
 
 
 DATES = ("start", "end", "as_of")

@@ -7,17 +7,18 @@ names the channels whose videos and popular videos are extracted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidlake.plans.extract import (extract_channel_ids, extract_channels, extract_popular,
+from vidlake.plans.extract import (WINDOW_END, WINDOW_START, extract_channel_ids, extract_channels, extract_popular,
                                    extract_videos, write_channel_details, write_channel_ids,
                                    write_popular, write_videos)
 from vidlake.plans.load import fresh_warehouse, load_channels, load_popular, load_videos
 from vidlake.plans.reports import monthly_change
 from vidlake.schemas import VIDEO_COLUMNS
 from vidlake.session import run_folder
-from vidlake.sources.files import read_landed_files
 from vidlake.sources.tables import read_table
 
 
@@ -26,22 +27,25 @@ def _summary(name: str, path: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("stage"), F.lit(path).alias("path"), "rows")
 
 
+def extract_all(spark: SparkSession, handles: DataFrame, responses: DataFrame, folder: str,
+                start: str = WINDOW_START, end: str = WINDOW_END) -> dict[str, DataFrame]:
+    """Run the four extraction stages under ``folder``; what reads back from each one's files, by name.
+
+    Every stage reads what the one before wrote. Each output is as many files
+    as tasks wrote it.
+    """
+    ids = write_channel_ids(spark, extract_channel_ids(handles, responses), f"{folder}/channel_ids", False)
+    channels = write_channel_details(spark, extract_channels(ids, responses), f"{folder}/channel_details", False)
+    videos = write_videos(spark, extract_videos(channels, responses, start, end), f"{folder}/video_details")
+    popular = write_popular(spark, extract_popular(channels, responses), f"{folder}/popular_video_details", False)
+    return {"channel_ids": ids, "channel_details": channels, "video_details": videos, "popular_video_details": popular}
+
+
 def extraction_chain(spark: SparkSession, handles: DataFrame, responses: DataFrame,
                      folder: str) -> DataFrame:
     """Run the four extraction stages under ``folder``; one summary row per written output."""
-    ids_path = f"{folder}/channel_ids"
-    ids = write_channel_ids(spark, extract_channel_ids(handles, responses), ids_path)
-    details_path = f"{folder}/channel_details"
-    channels = write_channel_details(
-        spark, extract_channels(read_landed_files(spark, ids_path), responses), details_path)
-    videos_path = f"{folder}/video_details"
-    videos = write_videos(spark, extract_videos(channels, responses), videos_path)
-    popular_path = f"{folder}/popular_video_details"
-    popular = write_popular(spark, extract_popular(channels, responses), popular_path)
-    return (_summary("channel_ids", ids_path, ids)
-            .unionByName(_summary("channel_details", details_path, channels))
-            .unionByName(_summary("video_details", videos_path, videos))
-            .unionByName(_summary("popular_video_details", popular_path, popular)))
+    outputs = extract_all(spark, handles, responses, folder)
+    return reduce(DataFrame.unionByName, [_summary(name, f"{folder}/{name}", df) for name, df in outputs.items()])
 
 
 def load_chain(spark: SparkSession, landed_csv: DataFrame, landed_videos: DataFrame,

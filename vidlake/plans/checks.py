@@ -19,7 +19,7 @@ def orphan_videos(landed_videos: DataFrame, channels: DataFrame) -> DataFrame:
     """
     counts = landed_videos.groupBy("channelid", "videoid").agg(F.count(F.lit(1)).alias("row_count"))
     known = channels.select("channelid").dropDuplicates()
-    return salted_join(counts, known, ["channelid"], "left_anti").select(
+    return salted_join(counts, known, ["channelid"], "left_anti", keys_of=landed_videos).select(
         "channelid", "videoid", "row_count")
 
 

@@ -52,14 +52,13 @@ def extract_channel_ids(handles: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def landed_channel_ids(id_files: DataFrame) -> DataFrame:
-    """Distinct non-missing channel ids of landed handle-to-id files."""
-    rows = parse_landed_csv(id_files, CHANNEL_IDS_HEADER, ["handle", "channelid"])
-    return rows.where(F.col("channelid").isNotNull()).select("channelid").dropDuplicates()
+    """Handles and channel ids of landed handle-to-id files."""
+    return parse_landed_csv(id_files, CHANNEL_IDS_HEADER, ["handle", "channelid"])
 
 
-def extract_channels(id_files: DataFrame, responses: DataFrame) -> DataFrame:
-    """Statistics of every resolved channel id, from its first good non-empty response."""
-    ids = landed_channel_ids(id_files)
+def extract_channels(channel_ids: DataFrame, responses: DataFrame) -> DataFrame:
+    """Statistics of every distinct resolved id in ``channel_ids``, from its first good non-empty response."""
+    ids = channel_ids.where(F.col("channelid").isNotNull()).select("channelid").dropDuplicates()
     stats = parse_channels(responses).withColumnRenamed("channelid", "_item_id")
     joined = ids.join(stats, ids["channelid"] == stats["request_key"])
     return joined.select("channelid", "channelname", "subscribercount", "videocount")
@@ -84,7 +83,8 @@ def extract_videos(channels: DataFrame, responses: DataFrame, start: str = WINDO
     sees each kept title once.
     """
     watched = channels.select("channelid").dropDuplicates()
-    items = salted_join(search_items(responses, ["video_search"]), watched, ["channelid"], "left_semi")
+    asked = responses.where("endpoint = 'video_search'").select(F.col("request_key").alias("channelid"))
+    items = salted_join(search_items(responses, ["video_search"]), watched, ["channelid"], "left_semi", keys_of=asked)
     lo, hi = _window_bounds(start, end)
     dated = items.withColumn("publishdate", parse_iso_utc(F.col("published")))
     dated = dated.where((F.col("publishdate") >= lo) & (F.col("publishdate") <= hi))
@@ -111,7 +111,8 @@ def extract_popular(channels: DataFrame, responses: DataFrame, k: int = POPULAR_
     # repeated fetches of one pair shrink to a row before they shuffle.
     per_pair = first_by(details, ["channelid", "videoid"], ["seq", "response_id", "pos"],
                         ["seq", "response_id", "pos", "viewcount", "published_text"])
-    per_pair = salted_join(per_pair, watched, ["channelid"], "left_semi")
+    asked = responses.where("endpoint = 'popular_stats'").select(F.col("request_key").alias("channelid"))
+    per_pair = salted_join(per_pair, watched, ["channelid"], "left_semi", keys_of=asked)
     titled = per_pair.join(titles, ["channelid", "videoid"])
     first = first_by(titled, ["videoid"], ["seq", "response_id", "pos"],
                      ["channelid", "title", "viewcount", "published_text"])
@@ -124,14 +125,14 @@ def extract_popular(channels: DataFrame, responses: DataFrame, k: int = POPULAR_
 # Jobs over a data folder: each writes its file to a fresh run folder and
 # returns what reads back from it.
 
-def write_channel_ids(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    write_single_csv(df.select("handle", "channelid"), path, CHANNEL_IDS_HEADER)
+def write_channel_ids(spark: SparkSession, df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    write_single_csv(df.select("handle", "channelid"), path, CHANNEL_IDS_HEADER, single_file)
     return read_csv(spark, path, CHANNEL_IDS_FILE, CHANNEL_IDS_HEADER)
 
 
-def write_channel_details(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_channel_details(spark: SparkSession, df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
     write_single_csv(df.select("channelid", "channelname", "subscribercount", "videocount"), path,
-                     CHANNEL_DETAILS_HEADER)
+                     CHANNEL_DETAILS_HEADER, single_file)
     return read_csv(spark, path, CHANNEL_DETAILS, CHANNEL_DETAILS_HEADER)
 
 
@@ -140,9 +141,9 @@ def write_videos(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
     return read_parquet_by_day(spark, root, VIDEO_DETAILS)
 
 
-def write_popular(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def write_popular(spark: SparkSession, df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
     write_single_csv(df.select("channelid", "videoid", "title", "viewcount", "publishdate"), path,
-                     POPULAR_HEADER)
+                     POPULAR_HEADER, single_file)
     return read_csv(spark, path, POPULAR_FILE, POPULAR_HEADER)
 
 
@@ -154,7 +155,7 @@ def extract_channel_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_channels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     id_files = landed_files(read_table(spark, data_dir, "landed_csv"), "channel_ids")
-    df = extract_channels(id_files, read_table(spark, data_dir, "api_responses"))
+    df = extract_channels(landed_channel_ids(id_files), read_table(spark, data_dir, "api_responses"))
     return write_channel_details(spark, df,
                                  f"{run_folder(spark, 'extract_channels')}/channel_details")
 

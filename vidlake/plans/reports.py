@@ -69,7 +69,7 @@ def top_videos(popular: DataFrame, channels: DataFrame, n: int = 10) -> DataFram
     followed by one small merge.
     """
     slim = popular.select("channelid", "title", "viewcount", "publishdate").dropDuplicates()
-    pairs = salted_join(slim, channels.select("channelid", "channelname"), ["channelid"])
+    pairs = salted_join(slim, channels.select("channelid", "channelname"), ["channelid"], keys_of=popular)
     rows = pairs.select("channelname", "title", "viewcount", "publishdate").dropDuplicates()
     return rows.orderBy(F.col("viewcount").desc_nulls_last(), F.col("channelname").asc_nulls_last(),
                         F.col("title").asc_nulls_last(), F.col("publishdate").asc_nulls_last()).limit(n)
@@ -157,7 +157,7 @@ def view_outliers(videos: DataFrame, channels: DataFrame, k: float = 2.0) -> Dat
     """
     threshold = videos.agg(F.avg("viewcount") + F.lit(k) * F.stddev_samp("viewcount")).scalar()
     high = videos.where(F.col("viewcount") > threshold).select("channelid", "title", "viewcount")
-    out = salted_join(high.dropDuplicates(), channels.select("channelid", "channelname"), ["channelid"])
+    out = salted_join(high.dropDuplicates(), channels.select("channelid", "channelname"), ["channelid"], keys_of=videos)
     return (out.select("channelname", "title", "viewcount").dropDuplicates()
             .orderBy(F.col("viewcount").desc_nulls_last()))
 
@@ -181,7 +181,7 @@ def channel_view_outliers(videos: DataFrame, channels: DataFrame, as_of: str | d
     # one salted join, so a channel holding a third of them is spread over
     # several tasks.
     named = limits.join(channels.select("channelid", "channelname"), "channelid")
-    out = salted_join(recent, named, ["channelid"]).where(F.col("viewcount") > F.col("_limit"))
+    out = salted_join(recent, named, ["channelid"], keys_of=videos).where(F.col("viewcount") > F.col("_limit"))
     return (out.select("channelname", "title", "viewcount").dropDuplicates()
             .orderBy(F.col("viewcount").desc_nulls_last()))
 

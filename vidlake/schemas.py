@@ -30,6 +30,15 @@ WAREHOUSE_TABLES = {
     "popular_video_details": POPULAR_VIDEO_DETAILS,
 }
 
+# Records that a strict load refused, one row per bad field.
+QUARANTINE = struct(file_id=L, record=L, column_name=S, value=S, problem=S)
+CHECKED_TABLES = WAREHOUSE_TABLES | {"quarantine": QUARANTINE}
+
+# Every count that a response reported, and the versions of each count over time.
+COUNT_OBSERVATIONS = struct(metric=S, id=S, value=L, fetched_at=TS, seq=L, response_id=L, pos=L)
+COUNT_HISTORY = struct(metric=S, id=S, version=L, value=L, valid_from=TS, valid_to=TS, observations=L)
+HISTORY_TABLES = {"count_observations": COUNT_OBSERVATIONS, "count_history": COUNT_HISTORY}
+
 VIDEO_COLUMNS = ["channelid", "videoid", "title", "publishdate", "viewcount"]
 
 # Landed inputs.
