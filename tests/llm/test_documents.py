@@ -184,7 +184,22 @@ def test_mix_meets_its_targets(spark):
     assert {r.copies for r in got} <= {0, 1, 2} and schedule(docs).collect().sort() == got.sort()
     mixed = mix_sources(docs)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in got)
-    assert schedule(docs.limit(0)).count() == 0
+    assert schedule(docs.limit(0)).count() == 0 and mix_sources(docs.limit(0)).count() == 0
+
+
+def test_any_stretch_of_the_mix_has_the_right_proportions(spark):
+    # Made-up rows: null ids, repeated rows and repeated ids with other texts.
+    rows = [(None if i % 50 == 0 else i - i % 3 if i % 40 == 1 else i, "w " * (i % 5 + 1) + str(i % 9), "abc"[i % 3])
+            for i in range(3000)]
+    docs = spark.createDataFrame([*rows, *rows[:60]], "doc_id long, text string, source string")
+    got, mixed = schedule(docs).collect(), mix_sources(docs).collect()
+    assert len(got) == len(rows) + 60 and len(mixed) == sum(r.copies for r in got)
+    assert sum(r.doc_id is None for r in mixed) == sum(r.copies for r in got if r.doc_id is None) > 0
+    for start in range(0, 2400, 600):  # before the heaviest source has been taken twice
+        words = Counter()
+        for row in mixed[start:start + 600]:
+            words[row.source] += len(row.text.split())
+        assert [words[source] / sum(words.values()) for source in "abc"] == pytest.approx([3 / 6, 1 / 6, 2 / 6], abs=0.04)
 
 
 # Keys made up for the test.
@@ -215,7 +230,7 @@ def test_random_strings_are_found_and_masked(spark):
              for _ in range(300)]
     texts += [f"AKIA{''.join(rng.choices(letters[:26] + letters[52:], k=30))}" for _ in range(300)]
     hidden = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=40))
-    texts += [f"see ghp_{hidden} there"]
+    texts += [f"see ghp_{hidden} there", f"{hidden} {hidden}X9Z token={hidden}, {hidden}{rng.randbytes(9).hex()}! é{hidden}"]
     docs = documents(spark, texts)
     got = {r.doc_id: r.spans for r in find_secrets(docs).collect()}
     assert any(s.rank == 3 and hidden in s.value for s in got[600])
@@ -223,6 +238,7 @@ def test_random_strings_are_found_and_masked(spark):
     masked = mask_secrets(docs)
     assert masked.columns == docs.columns
     last = {r.doc_id: r.text for r in masked.collect()}
+    assert last[601] == "[SECRET] [SECRET] [SECRET], [SECRET]! é[SECRET]"
     assert last[600] == "see [SECRET] there" and last[0].endswith("secret: [SECRET]")
 
 
@@ -254,13 +270,29 @@ def test_fingerprints_of_equal_edited_and_next_texts(spark, monkeypatch):
         changed = text[:len(text) - half] + clean[i - 1][:half]
         assert got[i].edited_sha256 == hashlib.sha256(changed.encode()).hexdigest() and got[i].n_chars == len(text)
         assert 0 <= got[i].near_edited <= 1 and 0 <= got[i].near_next <= 1
-    assert got[3].fingerprint == got[4].fingerprint and got[4].near_next == 0 or clean[3] == clean[4]
+    assert clean[4] == clean[5] and got[4].fingerprint == got[5].fingerprint
     assert min(got[i].near_edited for i in range(13, 52)) > 0.2 > max(got[i].near_next for i in range(13, 52))
     assert fingerprints.fingerprint_documents(docs.limit(0), np.ones(1 << 16, np.int32)).count() == 0
 
 
-def test_nearest_examples_equal_direct_cosines(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "COMMON", 5)
+def test_fingerprints_of_far_repeated_and_missing_ids(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BUCKET_ROWS", 100)
+    ids = [9 * 10 ** 18, -9 * 10 ** 18, None, None, None, 5, 5, *range(1000, 3000)]
+    docs = spark.createDataFrame([(number, f"text {i} of {number}") for i, number in enumerate(ids)], "doc_id long, text string")
+    sizes = fingerprints.with_next(docs, "doc_id", "text").groupBy("bucket").count().collect()
+    assert len(sizes) >= 15 and max(row["count"] for row in sizes) < 300
+    got = fingerprints.fingerprint_documents(docs, np.ones(1 << 16, np.int32)).collect()
+    assert Counter(r.doc_id for r in got) == Counter(ids)
+    texts = {number: f"text {i} of {number}" for i, number in enumerate(ids)}
+    half = len(texts[2000]) // 2
+    changed = texts[2000][:len(texts[2000]) - half] + texts[1999][:half]
+    assert next(r for r in got if r.doc_id == 2000).edited_sha256 == hashlib.sha256(changed.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("common, block", [(5, 128), (40, 4), (1024, 1)])
+def test_nearest_examples_equal_direct_cosines(spark, monkeypatch, common, block):
+    monkeypatch.setattr(toxicity, "COMMON", common)
+    monkeypatch.setattr(toxicity, "BLOCK", block)
     rng = random.Random(6)
     texts = [" ".join(f"{rng.choice('abc')}{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randint(1, 30)))
              for _ in range(150)] + [None, "zz zz unseen"]

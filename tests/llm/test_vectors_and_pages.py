@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from vidlake.llm import groups, vectors
-from vidlake.llm.pages import BlockLabeller, _padded, extract_articles, fit_labeller, page_blocks
+from vidlake.llm.pages import INPUTS, BlockLabeller, _padded, extract_articles, fit_labeller, page_blocks
 
 
 @pytest.mark.parametrize("block", [256])
@@ -52,6 +52,17 @@ def test_articles_are_told_from_the_rest(spark):
     assert extract_articles(df.limit(0), BlockLabeller()).count() == 0
 
 
+def test_side_parts_that_no_training_page_has_are_left_out(spark):
+    plain = spark.createDataFrame([(i, "u", page(i)) for i in range(120)], "page_id long, url string, html string")
+    mixed = ("<html><body><div class='cookie notice'><p>We use cookies to tell a story.</p></div><header><h2>The site</h2></header>"
+             "<div id='sidebar'><h3>Story 7</h3><p>Story 7 part 2 is told here.</p></div>"
+             "<article><h1>Story 1</h1><p>Story 1 part 0 is told here &amp; ends.</p><p>Story 1 part 1 goes on.</p></article>"
+             "<form><label>Your name and mail.</label><p>Story news by mail.</p></form>"
+             "<section class='comments'><p>Story 1 is told well.</p><p>I read it twice here.</p></section></body></html>")
+    labeller = fit_labeller(plain, sample=80)
+    assert labeller.article([page_blocks(mixed)]) == ["Story 1 Story 1 part 0 is told here & ends. Story 1 part 1 goes on."]
+
+
 def test_blocks_of_broken_markup():
     html = "a&nbsp;&lt; b<p>one<b> two<br>three<p>four <!-- <p>x --> five</div><style>p{}</style><script>open"
     assert [b.text for b in page_blocks(html)] == ["a < b", "one two three", "four five"]
@@ -61,7 +72,7 @@ def test_blocks_of_broken_markup():
 def test_network_gradients_match_small_changes():
     network, rng = BlockLabeller(), np.random.default_rng(2)
     network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
-    x, mask, labels = _padded([(rng.random((n, 134)).astype(np.float32), [0, 1] * (n // 2)) for n in (4, 6)])
+    x, mask, labels = _padded([(rng.random((n, INPUTS)).astype(np.float32), [0, 1] * (n // 2)) for n in (4, 6)])
     slopes = network.gradients(x, mask, labels)
 
     def loss():

@@ -129,16 +129,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(bucket, guest, doc_id, text)`` sorted so that each document stands before the next lower id.
 
-    Every bucket of ids ends with a guest: the first document of the bucket
-    after it, or of all for the last one. Texts move once. Null ids come last.
+    Buckets are cut at quantiles of the ids. Every bucket ends with a guest:
+    the first document of the bucket after it, or of all for the last one.
+    Texts move once. Rows without id are spread over the buckets.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    span = rows.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).first()
-    buckets = max(1, span.n // BUCKET_ROWS)
-    low, high = span.low or 0, span.high or 0
-    width = (high - low) // buckets + 1
-    bucket = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / F.lit(width)), F.lit(buckets))
-    rows = rows.withColumn("bucket", bucket.cast("long"))
+    buckets = max(1, rows.count() // BUCKET_ROWS)
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = np.unique(np.array(rows.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * buckets))).first()[0] or []
+                              if shares else [], np.int64))
+
+    @F.pandas_udf("long")
+    def bucket_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(len(cuts) - np.searchsorted(cuts, ids.to_numpy(), "left"))
+
+    rows = rows.withColumn("bucket", F.when(F.col("doc_id").isNull(), F.pmod(F.xxhash64("text"), F.lit(len(cuts) + 1)))
+                           .otherwise(bucket_of(F.coalesce("doc_id", F.lit(0).cast("long")))))
     heads = rows.groupBy("bucket").agg(F.max("doc_id").alias("head")).where("head IS NOT NULL")
     order = Window.orderBy("bucket")
     everyone = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -151,7 +157,7 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = rows.join(F.broadcast(guests), F.col("doc_id") == F.col("head"), "left")
     rows = rows.select(F.explode(places).alias("place"), "doc_id", "text").select("place.*", "doc_id", "text")
     return rows.repartitionByRange(buckets, "bucket").sortWithinPartitions(
-        "bucket", "guest", F.col("doc_id").desc_nulls_last(), "text")
+        "bucket", "guest", F.col("doc_id").desc_nulls_first(), "text")
 
 
 def edited(text: str, following: str) -> str:
@@ -166,14 +172,16 @@ def fingerprint_documents(docs: DataFrame, rarity: np.ndarray, id_col: str = "do
 
     The edited copy ends with the start of the next document by descending id.
     A null text counts as empty. Rows that repeat an id follow each other by
-    text; a text on its own is followed by itself.
+    text; a text on its own, or without id, is followed by itself.
     """
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         maker, held = Fingerprinter(rarity), None
         for frame in _steps(frames):
             rows = [*([held] if held else []), *frame[["bucket", "guest", "doc_id", "text"]].itertuples(index=False)]
-            pairs = [(a, b) for a, b in zip(rows, rows[1:]) if not a.guest and a.bucket == b.bucket]
-            held = rows[-1]
+            placed = [row for row in rows if row.doc_id is not None]
+            pairs = [(a, b) for a, b in zip(placed, placed[1:]) if not a.guest and a.bucket == b.bucket]
+            pairs += [(row, row) for row in rows if row.doc_id is None]
+            held = placed[-1] if placed else None
             if pairs:
                 changed = [edited(a.text, b.text) for a, b in pairs]
                 own = maker.filters([row.text for row in rows])

@@ -54,15 +54,16 @@ def fit_languages(docs: DataFrame, learn: Column, text_col: str = "text", lang_c
     chosen = stored(_first_ids(rows.select("id", "lang"), per_language), "language_examples")
     sample = (rows.join(chosen, "id", "left_semi")
               .mapInPandas(_sparse_counts, "id string, lang string, features binary, counts binary")
-              .orderBy(F.xxhash64("id", "lang"), "id", "lang").collect())
-    languages = sorted({row.lang for row in sample})
+              .orderBy(F.xxhash64("id", "lang"), "id", "lang").select("lang", "features", "counts").toArrow())
+    languages = sorted(sample["lang"].unique().to_pylist())
     vectors = []
-    for row in sample:
-        features = np.frombuffer(row.features, np.int32)
-        values = np.frombuffer(row.counts, np.int32) * idf[features]
+    for lang, features, counts in zip(sample["lang"], sample["features"], sample["counts"]):
+        features = np.frombuffer(features.as_py(), np.uint16)
+        values = np.frombuffer(counts.as_py(), np.int32) * idf[features]
         norm = np.sqrt(values @ values)
         if norm:
-            vectors.append((features, values / norm, languages.index(row.lang)))
+            vectors.append((features, (values / norm).astype(np.float32), languages.index(lang.as_py())))
+    del sample
     weights = _follow_the_leader([v for i, v in enumerate(vectors) if i % 5], len(languages))
     temperature = _temperature([v for i, v in enumerate(vectors) if i % 5 == 0], weights)
     return LanguageModel(languages, idf, weights, temperature)
@@ -164,7 +165,7 @@ def _sparse_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features, values = [], []
         for counts in ngram_counts(frame["text"].tolist()):
             present = np.flatnonzero(counts) if counts is not None else np.zeros(0, np.int64)
-            features.append(present.astype(np.int32).tobytes())
+            features.append(present.astype(np.uint16).tobytes())
             values.append(counts[present].astype(np.int32).tobytes() if len(present) else b"")
         yield pd.DataFrame({"id": frame["id"].astype(str), "lang": frame["lang"],
                             "features": features, "counts": values})

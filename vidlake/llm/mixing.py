@@ -55,47 +55,72 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, repeats:
         "source", "source_size", "weight", "target")
 
 
+def _served(docs: DataFrame, key: Column, weights: DataFrame | None, share: float, repeats: int, id_col: str,
+            text_col: str, source_col: str) -> DataFrame:
+    """One row per ``key``: its document, ``rows`` that are equal to it, and when the mix takes it.
+
+    Each copy of a document has a finish time of its own: the words of its
+    source up to and with it, those of earlier passes included, divided by the
+    weight. All copies stand in one order, which is cut at the budget.
+    """
+    size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
+    found = docs.select(key.alias("key"), F.struct(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                                                   size.alias("size")).alias("document"))
+    entries = stored(found.groupBy("key").agg(F.min("document").alias("document"), F.count("*").alias("rows")).select(
+        "key", "document.*", "rows"), "document_sizes").withColumn("words", F.col("size") * F.col("rows"))
+    sizes = entries.select("source", F.col("words").alias("size"))
+    slices = max(64, entries.count() // SLICE_ROWS)
+    targets = source_targets(sizes, weights or cycling_weights(sizes), share, repeats).withColumnRenamed("source", "_source")
+    shuffled = entries.withColumn("place", F.xxhash64("key", F.lit("place")))
+    queue = running_total(shuffled.withColumn("_slice", F.pmod("place", F.lit(slices))), "source", "_slice", ["place", "key"],
+                          "words", "before")
+    queue = stored(queue.join(targets, queue["source"].eqNullSafe(targets["_source"])).drop("_source", "_slice"), "document_queue")
+
+    copies = queue.where("words > 0").select("key", "words", "before", "source_size", "weight", F.explode(
+        F.sequence(F.lit(1), F.lit(repeats))).alias("turn"))
+    finish = ((F.col("turn") - 1) * F.col("source_size") + F.col("before") + F.col("words")) / F.col("weight")
+    order = ["finish", "key", "turn"]
+    copies = copies.select("key", "words", "turn", finish.alias("finish")).repartitionByRange(*order).select(
+        "*", F.spark_partition_id().alias("part"), F.lit(0).alias("all"))
+    spent = running_total(stored(copies, "document_order"), "all", "part", order, "words", "spent")
+    budget = share * (entries.agg(F.sum("words")).first()[0] or 0)
+    taken = spent.where(F.col("spent") + F.col("words") / 2 <= budget).groupBy("key").agg(
+        F.array_sort(F.collect_list("finish")).alias("finishes"))
+    return queue.join(taken, "key", "left").withColumn("finishes", F.coalesce("finishes", F.expr("CAST(array() AS array<double>)")))
+
+
+def _key(id_col: str, text_col: str, source_col: str) -> Column:
+    return F.xxhash64(F.col(id_col), F.col(text_col), F.col(source_col))
+
+
 def schedule(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, repeats: int = 2,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """How often the mix takes each document, and when it first comes.
+    """How often the mix takes each document, and when.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` in words,
     ``source_size``, ``target`` words of its source, ``copies`` taken (0 to
-    ``repeats``) and its ``finish`` time. Whole documents are taken: the one
-    that crosses its source's target is in if at least half of it fits. A null
-    text has size 0; a null source is a source; rows without words are never
-    taken. The order depends on ids alone, so reruns agree.
+    ``repeats``) and the ``finishes`` of these. Whole documents are taken: the
+    one that crosses the budget is in if at least half of it fits. A null text
+    has size 0; a null source is a source; rows without words are never taken.
+    Rows with the same id, text and source, null ids too, are taken together.
+    The order depends on these values alone, so reruns agree.
     """
-    sizes = stored(docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ), "document_sizes").withColumn("_place", F.xxhash64("doc_id"))
-    slices = max(64, sizes.count() // SLICE_ROWS)
-    targets = source_targets(sizes, weights or cycling_weights(sizes), share, repeats)
-    queue = running_total(sizes.withColumn("_slice", F.pmod("_place", F.lit(slices))), "source",
-                          "_slice", ["_place", "doc_id", "size"], "size", "_before")
-    targets = targets.withColumnRenamed("source", "_source")
-    queue = queue.join(targets, queue["source"].eqNullSafe(targets["_source"]))
-    room = F.col("target") - F.col("_before") - F.col("size") / 2
-    copies = F.floor(room / F.nullif("source_size", F.lit(0))) + 1
-    copies = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(copies, F.lit(repeats)))).otherwise(0)
-    return queue.select("doc_id", "source", "size", "source_size", "target",
-                        copies.cast("int").alias("copies"),
-                        ((F.col("_before") + F.col("size")) / F.col("weight")).alias("finish"))
-
-
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix with all their columns, in order of finish time.
-
-    A document that is taken twice comes twice. ``options`` are those of :func:`schedule`.
+    served = _served(docs, _key(id_col, text_col, source_col), weights, share, repeats, id_col, text_col, source_col)
+    return served.select("doc_id", "source", "size", "source_size", "target", F.size("finishes").alias("copies"), "finishes",
+                         F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("_row")).drop("_row")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, repeats: int = 2,
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents of the mix with all their columns, in order of finish time; see :func:`schedule`.
+
+    A document that is taken twice comes twice, each time at a finish time of its own.
     """
-    taken = schedule(docs, id_col=id_col, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), "copies", "finish").dropDuplicates(["_id"])
-    rows = docs.join(taken, F.col(id_col) == F.col("_id"))
-    order: list[Column] = [F.col("_turn"), F.col("finish"), F.col("_id")]
-    return (rows.withColumn("_turn", F.explode(F.sequence(F.lit(1), "copies")))
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .select(*[docs[c] for c in docs.columns]))
+    key = _key(id_col, text_col, source_col)
+    taken = _served(docs, key, weights, share, repeats, id_col, text_col, source_col).select(
+        "key", F.explode("finishes").alias("finish"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(taken, "key")
+    return rows.repartitionByRange("finish", "key").sortWithinPartitions("finish", "key").select("row.*")
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from vidlake.llm.shipping import ship_by_value, slices
 from vidlake.llm.textarrays import SLICE_BYTES, WordHasher
 from vidlake.sources.tables import read_table
 
-PATH_FEATURES, WORD_FEATURES, SHAPE_FEATURES = 96, 32, 6
+PATH_FEATURES, WORD_FEATURES, SHAPE_FEATURES = 256, 32, 6
 INPUTS = PATH_FEATURES + WORD_FEATURES + SHAPE_FEATURES
 HIDDEN = 16
 PAGES_AT_ONCE = 128
@@ -99,6 +99,30 @@ def page_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
+def with_side_parts(pages: list[list[Block]], random: np.random.Generator) -> list[list[Block]]:
+    """The pages with made side parts of every kind, so that all are learned whatever the pages have.
+
+    A part stands before, after or inside the article. Its words come from any
+    page, so that only its place and path tell it from the article.
+    """
+    texts = [block for page in pages for block in page]
+    kinds = sorted(OTHER)
+    made = []
+    for page in pages:
+        page = list(page)
+        for kind in random.choice(kinds, random.integers(0, 5)):
+            inside = [i for i, block in enumerate(page) if markup_label(block)]
+            ends = [0, len(page), *((inside[0], inside[-1] + 1) if inside else ())]
+            at = int(random.choice([*ends, *(inside if random.random() < 0.2 else ())]))
+            around = page[at].path if at < len(page) and at in inside[1:] else ("html", "body")
+            path = (*around, str(random.choice(["div", "section", "aside", "ul", "p"])), str(kind))
+            part = [texts[i] for i in random.integers(0, len(texts), random.integers(1, 5))]
+            page[at:at] = [Block((*path, str(random.choice(["p", "div", "label", "li", "span"]))), block.text, block.linked)
+                           for block in part]
+        made.append(page)
+    return made
+
+
 def markup_label(block: Block) -> int:
     """1 if the tag path places the block in an article and in none of its side parts."""
     words = set(block.path)
@@ -198,27 +222,31 @@ class BlockLabeller:
                        f"bias{way}": gates.sum(axis=(0, 1))}
         return slopes
 
-    def train(self, pages: list[list[Block]], passes: int = 6, rate: float = 0.01, seed: int = 1) -> None:
-        """Adam over batches of pages, labelled by their markup; a third of the path words is hidden."""
+    def train(self, pages: list[list[Block]], steps: int = 400, rate: float = 0.01, seed: int = 1) -> None:
+        """``steps`` of Adam over batches of pages, labelled by their markup; a third of the path words is hidden."""
         random = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         pages = [page for page in pages if page]
+        if not pages:
+            return
+        # Half of the examples are the pages as they are.
+        pages = pages + with_side_parts(pages, random)
         features = [(rows, [markup_label(block) for block in page]) for rows, page in zip(_features(pages), pages)]
         features.sort(key=lambda page: len(page[1]))
         batches = [_padded(features[at:at + 32]) for at in range(0, len(features), 32)]
-        step = 0
-        for _ in range(passes):
-            for place in random.permutation(len(batches)):
-                x, mask, labels = batches[place]
-                x = x.copy()
-                x[:, :, :PATH_FEATURES] *= random.random(x[:, :, :PATH_FEATURES].shape) > 0.33
-                step += 1
-                for name, slope in self.gradients(x, mask, labels).items():
-                    mean[name] = 0.9 * mean[name] + 0.1 * slope
-                    square[name] = 0.99 * square[name] + 0.01 * slope ** 2
-                    scaled = (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-6)
-                    self.weights[name] = (self.weights[name] - rate * scaled).astype(np.float32)
+        order: list[int] = []
+        for step in range(1, steps + 1):
+            order = order or random.permutation(len(batches)).tolist()
+            x, mask, labels = batches[order.pop()]
+            x = x.copy()
+            x[:, :, :PATH_FEATURES] *= random.random(x[:, :, :PATH_FEATURES].shape) > 0.33
+            slowing = rate * min(1, 2 - 2 * (step - 1) / steps)
+            for name, slope in self.gradients(x, mask, labels).items():
+                mean[name] = 0.9 * mean[name] + 0.1 * slope
+                square[name] = 0.99 * square[name] + 0.01 * slope ** 2
+                scaled = (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-6)
+                self.weights[name] = (self.weights[name] - slowing * scaled).astype(np.float32)
 
     def article(self, pages: list[list[Block]]) -> list[str]:
         """The text of each page's article blocks, joined by single spaces."""

@@ -162,16 +162,30 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in ``text_col`` replaced by ``[SECRET]``; all rows and columns stay."""
+    """``docs`` with every secret in ``text_col`` replaced by ``[SECRET]``; all rows and columns stay.
+
+    Secrets are cut out by their places; those that overlap are masked as one.
+    Of a named one the name stays, unless it belongs to a longer random
+    string. Null texts stay null.
+    """
     known = stored(find_known(docs, id_col, text_col), "secret_candidates")
     models = train_models(labelled_samples(known))
     text = F.col(text_col)
-    values = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))),
-                      lambda value: _ratio(value, models) > models.threshold)
-    masked = F.regexp_replace(text, f"({NAMED})[A-Za-z0-9+/_.=-]{{12,}}", "$1" + MASK)
-    for pattern in (ACCESS_KEY, HEX):
-        masked = F.regexp_replace(masked, pattern, MASK)
-    return docs.withColumn(text_col, F.aggregate(values, masked, lambda t, v: F.replace(t, v, F.lit(MASK))))
+    named = F.transform(_spans(text, ASSIGNED, 0, group=1, at_least=12), lambda s: F.struct(
+        (s["end"] - F.length(F.regexp_extract(s["value"], ASSIGNED, 1))).alias("start"), s["end"].alias("end")))
+    random = F.filter(_spans(text, CANDIDATE, 3), lambda s: _ratio(s["value"], models) > models.threshold)
+    others = F.transform(F.concat(_spans(text, ACCESS_KEY, 1), _spans(text, HEX, 2), random),
+                         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+
+    def cut(state: Column, span: Column) -> Column:
+        before = F.substr(text, state["at"] + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+            span["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], before, F.lit(MASK))).alias("done"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    masked = F.aggregate(F.array_sort(F.concat(named, others)), start, cut, lambda state: F.concat(
+        state["done"], F.substr(text, state["at"] + 1, F.length(text))))
+    return docs.withColumn(text_col, masked)
 
 
 def _listed(spans: Column) -> Column:

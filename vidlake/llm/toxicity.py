@@ -6,8 +6,11 @@ in toxic examples than chance explains weigh more, since a few insults in a long
 text would otherwise hardly move its cosines.
 
 The examples' vectors lie in an inverted index: a table for the most common
-terms, postings for all others. A term that no example has adds to the length of
-a text's vector alone, so it is settled by a join after the search.
+terms, postings for all others. Alike examples stand together in blocks, and for
+each common term the index knows the largest value in each block. That bounds
+what a block can reach, so only blocks that can hold one of the nearest examples
+are opened. A term that no example has adds to the length of a text's vector
+alone, so it is settled by a join after the search.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ from vidlake.sources.tables import read_table
 PREFIXES = (4, 5, 6, 7, 8)  # bytes
 COMMON = 1024  # terms in the table
 NEIGHBOURS = 15
-TEXTS = 64  # searched at once
+TEXTS = 256  # searched at once
+BLOCK = 128  # examples that are opened together
+FIRST_BLOCKS = 1  # opened for every text beyond the fewest that can hold its nearest examples
 FOUND = ("doc_id long, ids array<long>, toxic array<int>, products array<double>, square double, "
          "others array<long>, counts array<double>")
 
@@ -86,8 +91,33 @@ class ExampleCounts:
         table = np.zeros((len(common), len(self.ids)), np.float32)
         table[column[term[inside]], self.places[inside]] = values[inside]
         bounds = np.append(0, np.cumsum(np.where(column < 0, self.documents, 0)))
-        return ExampleIndex(self.ids, self.toxic, self.terms, self.weights, column, table, bounds,
-                            self.places[~inside].astype(np.int64), values[~inside])
+        order = _alike_together(table)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        table = np.ascontiguousarray(table[:, order])
+        highest = np.maximum.reduceat(table, np.arange(0, len(order), BLOCK), axis=1) if len(order) else table
+        return ExampleIndex(self.ids[order], self.toxic[order], self.terms, self.weights, column, table, highest,
+                            bounds, place[self.places[~inside]], values[~inside])
+
+
+def _alike_together(table: np.ndarray) -> np.ndarray:
+    """The columns of ``table`` in an order that keeps alike ones close: halved again and again along their main direction."""
+    parts, done = [np.arange(table.shape[1])], []
+    while parts:
+        part = parts.pop()
+        if len(part) <= BLOCK:
+            done.append(part)
+            continue
+        values = table[:, part]
+        values = values - values.mean(axis=1, keepdims=True)
+        along = values[:, np.einsum("ij,ij->j", values, values).argmax()]
+        for _ in range(8):
+            along = values @ (along @ values)
+            along /= np.linalg.norm(along) or 1
+        half = -(-len(part) // (2 * BLOCK)) * BLOCK
+        order = part[np.argsort(along @ values, kind="stable")]
+        parts += [order[half:], order[:half]]
+    return np.concatenate(done) if done else np.zeros(0, np.int64)
 
 
 @dataclass
@@ -100,33 +130,51 @@ class ExampleIndex:
     weights: np.ndarray  # of each term: IDF times emphasis
     column: np.ndarray  # of each term in the table, or -1
     table: np.ndarray  # common term x example
+    highest: np.ndarray  # common term x block: the largest value
     bounds: np.ndarray  # of each term's postings
     places: np.ndarray
     values: np.ndarray
 
-    def products(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Scalar products of vectors, given as term positions and values, with all examples."""
+    def products(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scalar products of vectors, given as term positions and values, with the examples in opened blocks.
+
+        An example elsewhere has -1. It is not among the ``k`` nearest: these
+        reach the second result, one number for each text.
+        """
+        blocks = self.highest.shape[1]
         common = np.zeros((len(texts), len(self.table)), np.float32)
-        for row, (terms, values) in zip(common, texts):
+        rare = np.zeros((len(texts), blocks * BLOCK), np.float32)
+        for row, sums, (terms, values) in zip(common, rare, texts):
             column = self.column[terms]
             row[column[column >= 0]] = values[column >= 0]
-        found = common @ self.table
-        for row, (terms, values) in zip(found, texts):
-            start, end = self.bounds[terms], self.bounds[terms + 1]
-            some = end > start
-            if some.any():
-                pairs = list(zip(start[some].tolist(), end[some].tolist()))
-                values = np.repeat(values[some], (end - start)[some])
-                values *= np.concatenate([self.values[a:b] for a, b in pairs])
-                row += np.bincount(np.concatenate([self.places[a:b] for a, b in pairs]), values, len(row))
-        return found
+            start = self.bounds[terms]
+            sizes = self.bounds[terms + 1] - start
+            posting = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+            sums += np.bincount(self.places[posting], np.repeat(values, sizes) * self.values[posting], len(sums))
+        found = np.full(rare.shape, -1, np.float32)
+        if not blocks:
+            return found, np.zeros(len(texts))
+        reach = (common @ self.highest + rare.reshape(len(texts), blocks, BLOCK).max(axis=2)) * np.float32(1.0001)
+
+        def open_blocks(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows, part = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
+                found[rows, part] = common[rows] @ self.table[:, part] + rare[rows, part]
+
+        best = np.argsort(-reach, axis=1)[:, :FIRST_BLOCKS - (-k // BLOCK)]
+        first = np.zeros(reach.shape, bool)
+        np.put_along_axis(first, best, True, axis=1)
+        open_blocks(first)
+        opened = np.take_along_axis(found.reshape(len(texts), blocks, BLOCK), best[:, :, None], axis=1).reshape(len(texts), -1)
+        needed = np.maximum(np.partition(opened, -k, axis=1)[:, -k], 0) if opened.shape[1] > k else np.zeros(len(texts))
+        open_blocks(~first & (reach >= needed[:, None]))
+        return found, needed
 
     def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the places of the ``k`` nearest examples that share a term, and their products."""
-        for row in self.products(texts):
-            best = np.flatnonzero(row >= np.partition(row, -k)[-k]) if len(row) > k else np.arange(len(row))
+        for row, needed in zip(*self.products(texts, k)):
+            best = np.flatnonzero((row >= needed) & (row > 0))
             best = best[np.lexsort((self.ids[best], -row[best]))][:k]
-            best = best[row[best] > 0]
             yield best, row[best].astype(float)
 
 
