@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, one stored stage after another."""
+"""From raw documents to packed training sequences, one stored stage after another.
+
+Every stage takes rows with a null in any column, repeated rows and an empty
+table; what becomes of them stands at each stage.
+"""
 
 from __future__ import annotations
 
@@ -18,30 +22,39 @@ LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; set ``lang`` to the one found."""
+    """Drop documents without a recognisable language; set ``lang`` to the one found.
+
+    Null texts and texts without a letter go. Null ids and repeated rows stay.
+    """
     found = predict_languages(docs, fit_languages(docs, F.lit(True)), keep=docs.columns)
     found = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_SCORE))
     return found.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Rows with a null id stay; rows that repeat an id stay or go together.
+    """
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace every secret in the texts and count their characters anew."""
+    """Replace every secret in the texts and count their characters anew; all rows stay, null texts as null."""
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each source up to its share; documents of wanted sources may come twice."""
+    """Take each source up to its share; documents of wanted sources may come twice.
+
+    A null source is a source. Rows without words are never taken.
+    """
     return mix_sources(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the token pieces of all documents in sequences of 1,024 tokens."""
+    """Place the token pieces of all documents in sequences of 1,024 tokens; each row is a document of its own."""
     return pack_documents(docs, vocabulary_path())
 
 
