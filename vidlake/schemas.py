@@ -78,6 +78,9 @@ CHANNELS_BODY = struct(
 
 PAGING_BODY = struct(error=S, nextPageToken=S)
 
+# Items of any endpoint; an id that is an object is kept as its JSON text.
+ANSWERED_BODY = struct(error=S, items=T.ArrayType(struct(id=S)))
+
 SEARCH_BODY = struct(
     error=S,
     nextPageToken=S,
