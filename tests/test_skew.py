@@ -64,7 +64,7 @@ def test_salted_joins_equal_plain_joins(spark):
 
     videos, channels = skewed_tables(spark)
     known = channels.where("channelid != 'c7'").select("channelid")
-    for how in ("inner", "left_semi", "left_anti"):
+    for how in ("inner", "left", "left_semi", "left_anti"):
         assert rows(salted_join(videos, known, ["channelid"], how)) == rows(
             videos.join(known, "channelid", how))
 

@@ -16,11 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vidlake.plans import (chains, checks, crawl, daily, extract, history, intake, load, monitoring, reports,
-                           responses, storage)
+from vidlake.plans import (chains, checks, crawl, daily, extract, forecast, history, intake, load, monitoring,
+                           performance, reports, responses, storage, tracing)
 from vidlake.session import build_session
 
-MODULES = (reports, responses, extract, load, checks, monitoring, storage, chains, crawl, daily, history, intake)
+MODULES = (reports, responses, extract, load, checks, monitoring, storage, chains, crawl, daily, history, intake,
+           performance, forecast, tracing)
 
 
 DATES = ("start", "end", "as_of")

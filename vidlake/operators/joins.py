@@ -32,12 +32,13 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str =
     same salt), and only their small rows are repeated once per salt: a key
     holding a third of all rows lands in many join partitions, and the small
     side grows by a bounded number of keys, so Spark's estimate of its size
-    holds when it chooses a broadcast. ``how`` is ``inner``, ``left_semi`` or
-    ``left_anti``, for which the result equals the plain join's. ``keys_of``
-    may be a cheaper table with the same column and similar shares of keys.
+    holds when it chooses a broadcast. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``, for which the result equals the plain
+    join's. ``keys_of`` may be a cheaper table with the same column and
+    similar shares of keys.
     """
-    if how not in ("inner", "left_semi", "left_anti"):
-        raise ValueError(f"salted_join supports inner, left_semi and left_anti, not {how}")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"salted_join supports inner, left, left_semi and left_anti, not {how}")
     hot = hot_keys(big if keys_of is None else keys_of, on[0])
     if not hot:
         return big.join(small, list(on), how)

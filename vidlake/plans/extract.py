@@ -64,7 +64,7 @@ def extract_channels(channel_ids: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select("channelid", "channelname", "subscribercount", "videocount")
 
 
-def _window_bounds(start: str, end: str) -> tuple:
+def window_bounds(start: str, end: str) -> tuple:
     """First second of ``start`` and last second of ``end`` as TIMESTAMP_NTZ literals."""
     lo = f"{as_date(start).isoformat()} 00:00:00"
     hi = f"{as_date(end).isoformat()} 23:59:59"
@@ -85,7 +85,7 @@ def extract_videos(channels: DataFrame, responses: DataFrame, start: str = WINDO
     watched = channels.select("channelid").dropDuplicates()
     asked = responses.where("endpoint = 'video_search'").select(F.col("request_key").alias("channelid"))
     items = salted_join(search_items(responses, ["video_search"]), watched, ["channelid"], "left_semi", keys_of=asked)
-    lo, hi = _window_bounds(start, end)
+    lo, hi = window_bounds(start, end)
     dated = items.withColumn("publishdate", parse_iso_utc(F.col("published")))
     dated = dated.where((F.col("publishdate") >= lo) & (F.col("publishdate") <= hi))
     first = first_seen(dated, ["channelid", "title", "publishdate"])
