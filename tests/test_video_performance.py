@@ -11,10 +11,12 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from vidlake.plans import forecast, performance
+from vidlake.operators.order import group_medians, numbered
+from vidlake.plans import forecast, performance, reports
 from vidlake.plans.extract import extract_videos
 from vidlake.plans.tracing import trace_videos
 from vidlake.schemas import CHANNEL_DETAILS, RESPONSES, VIDEO_DETAILS
+from vidlake.session import run_folder
 from vidlake.sources.tables import read_table
 
 NOON = dt.datetime(2024, 5, 1, 12)
@@ -64,6 +66,50 @@ def test_scorecard_equals_direct_version_across_days(spark):
     assert {r.videoid: (r.place, r.usual_views, r.views_per_subscriber) for r in got} == want
 
 
+def test_medians_of_any_whole_numbers(spark):
+    pick = random.Random(8)
+    values = {key: [pick.choice([None, 0, 1, -1, 7, pick.randint(-10**4, 10**4), pick.randint(-2**63, 2**63 - 1)])
+                    for _ in range(size)] for key, size in enumerate([1, 2, 3, 10, 501, 1000])} | {"none": [None]}
+    rows = [(str(key), value) for key, some in values.items() for value in some]
+    got = group_medians(spark.createDataFrame(rows, "key string, value long"), "key", "value", "median").collect()
+    known = {str(key): [float(v) for v in some if v is not None] for key, some in values.items()}
+    assert {r.key: r["median"] for r in got} == {key: statistics.median(some) for key, some in known.items() if some}
+
+
+def test_numbers_follow_the_order_across_slices(spark):
+    rows = [(i % 7, str(i)) for i in range(500)]
+    df = spark.createDataFrame(rows, "a long, b string").repartition(5)
+    got = numbered(df, ["a", "b"], "place", f"{run_folder(spark, 'test')}/numbered").orderBy("place").collect()
+    assert [tuple(r) for r in got] == [(*row, i) for i, row in enumerate(sorted(rows))]
+    assert numbered(df.limit(0), ["a", "b"], "place", f"{run_folder(spark, 'test')}/numbered").collect() == []
+
+
+def test_peers_are_the_closest_in_subscribers(spark):
+    pick = random.Random(2)
+    sizes = {f"c{i:03}": pick.choice([None, 0, 1000, 1000, pick.randint(1, 5000)]) for i in range(300)}
+    views = {channel: pick.choice([None, pick.randint(0, 50)]) for channel in sizes}
+    channels = [(c, "n", n, 1) for c, n in sizes.items()] + [(c, "n", n - 1, 1) for c, n in sizes.items() if n]
+    videos = video_rows(spark, [(c, f"v{c}", "t", NOON, v) for c, v in views.items()] * 2)
+    order = sorted((n, c) for c, n in sizes.items() if n and views[c] is not None)
+    want = {}
+    for i, (n, channel) in enumerate(order):
+        near = [views[c] for _, c in order[max(0, i - 2):i] + order[i + 1:i + 3]]
+        want[channel] = (n, views[channel], statistics.median(near), sum(v < views[channel] for v in near) / len(near))
+    stats = spark.createDataFrame(channels, CHANNEL_DETAILS)
+    got = performance.peer_benchmark(videos, stats, f"{run_folder(spark, 'test')}/peers", peers=2).collect()
+    assert len(order) > 80 and {r.channelid: tuple(r)[1:] for r in got} == want
+    alone = performance.peer_benchmark(videos, stats.where(f"channelid = '{order[0][1]}'"), f"{run_folder(spark, 'test')}/one")
+    assert [tuple(r)[3:] for r in alone.collect()] == [(None, None)]
+
+
+def test_sums_of_views_beyond_a_bigint_are_null(spark):
+    videos = video_rows(spark, [("a", str(i), "t", NOON, 2**62) for i in range(3)] + [("b", "4", "t", NOON, 5)])
+    channels = spark.createDataFrame([("a", "A", 1, 1), ("b", "B", 1, 1)], CHANNEL_DETAILS)
+    board = reports.monthly_dashboard(videos, channels, measure="views").select("channelname", "May_2024", "April_2024")
+    assert [tuple(r) for r in board.collect()] == [("A", None, 0), ("B", 5, 0)]
+    assert {r.channelid: r.views for r in reports.channel_month_counts(videos).collect()} == {"a": None, "b": 5}
+
+
 def forecast_error(rows, value):
     return statistics.fmean(abs(math.log1p(value(r)) - math.log1p(r.viewcount)) for r in rows if (r.viewcount or -1) >= 0)
 

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from vidlake.functions.dates import as_date
 from vidlake.operators.dedup import distinct_rows, first_by
 from vidlake.operators.joins import salted_join
+from vidlake.operators.order import group_medians, numbered
 from vidlake.operators.ranking import top_n_per_group
 from vidlake.plans.reports import AS_OF
 from vidlake.schemas import VIDEO_COLUMNS
+from vidlake.session import run_folder
 from vidlake.sources.tables import read_table
 
 # A letter or decimal digit of any script, then letters, combining marks and digits.
 TERM = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
 BEFORE = 9  # earlier videos that a video is compared with
+PEERS = 25  # channels on either side that a channel is compared with
 
 
 def title_term_views(videos: DataFrame) -> DataFrame:
@@ -115,6 +118,34 @@ def video_scorecard(videos: DataFrame, channels: DataFrame) -> DataFrame:
         F.when(F.col("subscribercount") > 0, F.col("viewcount") / F.col("subscribercount")).alias("views_per_subscriber"))
 
 
+def peer_benchmark(videos: DataFrame, channels: DataFrame, folder: str, peers: int = PEERS) -> DataFrame:
+    """Each channel's median views next to those of the channels closest to it in subscribers.
+
+    Channels are ordered by subscribers (the highest count listed), then id;
+    the ``peers`` before and after a channel are its peers. ``better_than`` is
+    the share of them with lower median views. Channels without counted views
+    or with a hidden (0) or missing subscriber count take no part. ``folder``
+    is a new shared folder for the ordered channels.
+    """
+    usual = group_medians(distinct_rows(videos, VIDEO_COLUMNS), "channelid", "viewcount", "usual_views")
+    sizes = channels.groupBy("channelid").agg(F.max("subscribercount").alias("subscribers")).where("subscribers > 0")
+    ranked = numbered(sizes.join(usual, "channelid"), ["subscribers", "channelid"], "_place", folder)
+    # Stretches of the order are compared apart; channels near an end also go to the next stretch as guests.
+    width = 40 * peers
+    home, *near = (F.floor((F.col("_place") + shift) / width) for shift in (0, -peers, peers))
+    spread = ranked.withColumn("_home", home).withColumn("_stretch", F.explode(F.array_distinct(F.array(home, *near))))
+    along = Window.partitionBy("_stretch").orderBy("_place")
+    around = F.concat(F.collect_list("usual_views").over(along.rowsBetween(-peers, -1)),
+                      F.collect_list("usual_views").over(along.rowsBetween(1, peers)))
+    compared = spread.withColumn("_peers", F.array_sort(around)).where("_stretch = _home")
+    count = F.size("_peers")
+    middle = [F.get("_peers", F.floor(at / 2).cast("int")) for at in (count - 1, count)]
+    lower = F.size(F.filter("_peers", lambda views: views < F.col("usual_views")))
+    return compared.select("channelid", "subscribers", "usual_views",
+                           F.when(count > 0, (middle[0] + middle[1]) / 2).alias("peer_views"),
+                           F.when(count > 0, lower / count).alias("better_than"))
+
+
 # Jobs over a data folder of landed tables.
 
 def title_term_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +160,11 @@ def video_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return video_scorecard(read_table(spark, data_dir, "landed_videos"), read_table(spark, data_dir, "channel_stats"))
 
 
+def peer_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peer_benchmark(read_table(spark, data_dir, "landed_videos"), read_table(spark, data_dir, "channel_stats"),
+                          run_folder(spark, "peer_benchmark"))
+
+
 # Reference SQL (DuckDB, landed tables as views under their names), for tests.
 
 TITLE_TERM_VIEWS_SQL = r"""
@@ -179,3 +215,17 @@ SELECT channelid, channelname, subscribercount, videoid, title, publishdate, vie
   CASE WHEN subscribercount > 0 THEN viewcount / subscribercount END AS views_per_subscriber
 FROM b JOIN (SELECT DISTINCT channelid, channelname, subscribercount FROM channel_stats) USING (channelid)
 """
+
+PEER_BENCHMARK_SQL = """
+WITH v AS (SELECT DISTINCT channelid, videoid, title, publishdate, viewcount FROM landed_videos),
+u AS (SELECT channelid, CAST(median(viewcount) AS DOUBLE) AS usual_views FROM v GROUP BY channelid),
+s AS (SELECT channelid, max(subscribercount) AS subscribers FROM channel_stats GROUP BY channelid),
+r AS (
+  SELECT *, row_number() OVER (ORDER BY subscribers, channelid) AS place
+  FROM u JOIN s USING (channelid) WHERE subscribers > 0 AND usual_views IS NOT NULL
+)
+SELECT a.channelid, a.subscribers, a.usual_views, median(b.usual_views) AS peer_views,
+  avg(CASE WHEN b.usual_views < a.usual_views THEN 1.0 WHEN b.usual_views IS NOT NULL THEN 0.0 END) AS better_than
+FROM r a LEFT JOIN r b ON b.place BETWEEN a.place - 25 AND a.place + 25 AND b.place <> a.place
+GROUP BY a.channelid, a.subscribers, a.usual_views
+"""

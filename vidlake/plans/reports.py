@@ -91,24 +91,28 @@ def monthly_dashboard(videos: DataFrame, channels: DataFrame, start: str = REPOR
 
     Videos count from ``start`` 00:00:00 through ``end`` 00:00:00 inclusive,
     as a BETWEEN on date literals reads. ``measure`` is ``videos`` (videos
-    with an id) or ``views`` (sum of views). Empty cells are 0.
+    with an id) or ``views`` (sum of views). Empty cells are 0; a sum too
+    large for a BIGINT is NULL.
     """
     lo, hi = as_date(start), as_date(end)
     ts = F.col("publishdate")
     kept = videos.where((ts >= _ts(lo)) & (ts <= _ts(hi)))
-    value = F.count("videoid") if measure == "videos" else F.sum("viewcount")
+    value = F.count("videoid") if measure == "videos" else F.sum(F.col("viewcount").cast("decimal(19,0)"))
     facts = kept.groupBy("channelid", month_start(ts).alias("month")).agg(value.alias("_value"))
     pairs = facts.join(channels.select("channelid", "channelname"), "channelid")
     months = months_between(lo, hi)
     cells = [F.coalesce(F.sum(F.when(F.col("month") == F.lit(m), F.col("_value"))),
-                        F.lit(0)).cast("bigint").alias(month_label(m)) for m in months]
+                        F.lit(0)).try_cast("bigint").alias(month_label(m)) for m in months]
     return pairs.groupBy("channelname").agg(*cells).orderBy(F.col("channelname").asc_nulls_last())
 
 
 def channel_month_counts(videos: DataFrame) -> DataFrame:
-    """Videos and views per channel id and calendar month; empty months are absent."""
+    """Videos and views per channel id and calendar month; empty months are absent.
+
+    ``views`` is NULL if no view count is known or the sum is too large for a BIGINT.
+    """
     return videos.groupBy("channelid", month_start(F.col("publishdate")).alias("month")).agg(
-        F.count(F.lit(1)).alias("videocount"), F.sum("viewcount").alias("views"))
+        F.count(F.lit(1)).alias("videocount"), F.sum(F.col("viewcount").cast("decimal(19,0)")).try_cast("bigint").alias("views"))
 
 
 def monthly_change(videos: DataFrame, channels: DataFrame, start: str | None = None,
