@@ -337,3 +337,15 @@ def test_secret_digest_of_texts_without_secrets(spark, tmp_path):
     row = find_secrets_job(spark, str(tmp_path)).first()
     assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (0, 0, 0, "")
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_secrets_are_counted_by_format(spark, tmp_path):
+    # Keys made up for the test.
+    texts = ["0123456789abcdef then 0123456789abcdef0 then password=notAHexString", "AKIA" + "Q7" * 8, *SECRETS]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in find_secrets_job(spark, str(tmp_path)).collect()}
+    assert (got[0].n_assign, got[0].n_access, got[0].n_hex) == (1, 0, 2)
+    assert (got[1].n_assign, got[1].n_access, got[1].n_hex) == (0, 1, 0)
+    for row in got.values():
+        kinds = Counter(span.split(":")[0] for span in row.spans.split(","))
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])

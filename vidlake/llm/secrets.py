@@ -197,7 +197,7 @@ def _listed(spans: Column) -> Column:
 def find_secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per known format, their digest and all spans."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"CAST(size(filter(base, s -> s.rank = {rank})) AS BIGINT)").alias(f"n_{kind}")
               for rank, kind in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
