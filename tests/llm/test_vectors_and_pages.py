@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vidlake.llm import groups, vectors
 from vidlake.llm.pages import INPUTS, BlockLabeller, _padded, extract_articles, fit_labeller, page_blocks
@@ -87,3 +88,24 @@ def test_network_gradients_match_small_changes():
         below = loss()
         network.weights[name][place] += 1e-3
         assert (above - below) / 2e-3 == pytest.approx(slope[place], rel=0.02, abs=1e-5)
+
+
+def test_repeated_members_and_samples_stay_off_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, job):
+        plans.setdefault(job, df._jdf.queryExecution().executedPlan().toString())
+        return real(df, job)
+
+    real = groups.stored
+    monkeypatch.setattr(groups, "stored", stored)
+    items = spark.range(300).select("id", F.lit(b"x").alias("data"))
+    members = items.select("id", F.explode(F.expr("sequence(1L, 40L)")).alias("group"))
+    links = groups.link_within_groups(members, items, lambda data: np.ones((len(data), len(data)), bool)).collect()
+    assert {b for _, b in links} == set(range(300))
+    assert "SortMergeJoin" in plans["members"] and "BroadcastHashJoin" not in plans["members"]
+
+    ids = spark.range(20_000)
+    picked = vectors._first_by_hash(ids, 20_000, 100)
+    assert picked.collect() == ids.orderBy(F.xxhash64("id")).limit(100).collect()
+    assert "xxhash64(id" in picked._jdf.queryExecution().optimizedPlan().toString().split("Filter")[1]

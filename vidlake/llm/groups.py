@@ -85,9 +85,11 @@ def link_within_groups(members: DataFrame, data: DataFrame,
     A group of more than ``BLOCK`` items is cut into blocks that share a few
     pivots. Items that a block ties to the main pivots are connected through
     them; each of the others is then compared with every block of its group.
+    Spark takes repeated rows for as small as what they repeat and would send
+    them all through the driver, so they are joined by merging.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 0")
-    members = stored(members.join(sizes, "group").select(
+    members = stored(members.hint("merge").join(sizes, "group").select(
         "id", "group", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")), "members")
 
     def compared(rows: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def link_within_groups(members: DataFrame, data: DataFrame,
     asking = (alone.join(parts, "group").drop("block")
               .withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
               .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
-    rest = compared(against.unionByName(asking).withColumn("pivot", F.lit(False)))
+    rest = compared(against.unionByName(asking).withColumn("pivot", F.lit(False)).hint("merge"))
     return links.unionByName(rest).select("a", "b")
 
 

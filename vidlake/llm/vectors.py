@@ -92,14 +92,26 @@ def _cosines(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(a)).reshape(len(a), -1) @ np.frombuffer(b"".join(b)).reshape(len(b), -1).T
 
 
+def _first_by_hash(units: DataFrame, number: int, sample: int) -> DataFrame:
+    """The ``sample`` rows with the lowest hashes of their id, out of ``number`` rows.
+
+    Each task sends its own lowest rows to the driver. Hashes are spread evenly,
+    so all but a few more than ``sample`` rows are left out by a bound before that.
+    """
+    share = (sample + 10 * math.sqrt(sample) + 50) / number
+    if share < 1:
+        units = units.where(F.xxhash64("id") < int(share * 2.0 ** 64 - 2.0 ** 63))
+    return units.orderBy(F.xxhash64("id")).limit(sample)
+
+
 def _candidates(units: DataFrame, largest: int, similarity: float, sample: int) -> DataFrame:
     """``(id, group)``: vectors that the tables connect by similar codes."""
     flip = math.acos(similarity) / math.pi  # chance that one bit differs at the lowest similarity
     width = max(4, math.ceil(math.log2(max(1, largest / BUCKET))))
     tables = math.ceil(math.log(MISSED) / math.log(1 - (1 - flip) ** width))
     rotations = {}
-    for size in [row["size"] for row in units.select("size").distinct().collect()]:
-        picked = units.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(sample).select("data").collect()
+    for size, number in units.groupBy("size").count().collect():
+        picked = _first_by_hash(units.where(F.col("size") == size), number, sample).select("data").collect()
         data = np.frombuffer(b"".join(row["data"] for row in picked)).reshape(-1, size)
         rotations[size] = learn_rotations(data, math.ceil(tables / max(1, size // width)))
     shared = units.sparkSession.sparkContext.broadcast(rotations)
@@ -178,7 +190,8 @@ def _count_links(groups: DataFrame, units: DataFrame, similarity: float) -> Data
             yield pd.DataFrame({"id": np.append(ids[asks], ids[~asks][core[~asks]]),
                                 "n": np.append(linked.sum(axis=1), linked[:, core[~asks]].sum(axis=0))})
 
-    keyed = against.unionByName(asking).join(units.select("id", "data"), "id").select(
+    # Merged, since Spark underrates rows that were repeated and would send them all through the driver.
+    keyed = against.unionByName(asking).hint("merge").join(units.select("id", "data"), "id").select(
         "group", "block", "slice", "asks", "in_core", "id", "data")
     compared = bring_together(keyed, "group", "block", "slice").mapInPandas(count, "id long, n long")
     within = placed.where("in_core").select("id", (F.col("core") - 1).alias("n"))
