@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
 import re
 import zlib
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
@@ -81,6 +83,23 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
         (i, len(sets[i]), root[i], root[i] == i) for i in range(len(texts))]
 
 
+def test_near_duplicates_store_less_than_the_texts(spark, monkeypatch):
+    sizes = []
+
+    def stored(df, job):
+        kept = real(df, job)
+        sizes.extend(os.path.getsize(unquote(urlparse(file).path)) for file in kept.inputFiles())
+        return kept
+
+    real = neardup.stored
+    monkeypatch.setattr(neardup, "stored", stored)
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(1000)}" for _ in range(3000)) for _ in range(40)]
+    got = neardup.near_duplicates(documents(spark, [t for text in texts for t in (text, text + " end")]), words=4)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(80)}
+    assert 0 < sum(sizes) < sum(map(len, texts))
+
+
 def test_sketches_that_agree_by_bad_luck_in_few_tokens_are_compared():
     one, other = bytes(32), bytes(14) + bytes([1] * 18)
     frame = pd.DataFrame({"path": [5, 5], "rep": [1, 2], "bits": [one, other]})

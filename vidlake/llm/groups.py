@@ -77,14 +77,15 @@ def star_roots(linked: np.ndarray) -> np.ndarray:
 
 
 def link_within_groups(members: DataFrame, data: DataFrame,
-                       compare: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+                       compare: Callable[[list], np.ndarray]) -> DataFrame:
     """Links ``(a, b)`` that connect whatever ``compare`` connects within each group.
 
     ``members`` has ``id`` and ``group``, ``data`` has ``id`` and ``data``;
     ``compare`` gives the symmetric matrix of links between some items' data.
     A group of more than ``BLOCK`` items is cut into blocks that share a few
     pivots. Items that a block ties to the main pivots are connected through
-    them; each of the others is then compared with every block of its group.
+    them; each of the others is then compared with every block of its group,
+    for which only the data of such groups is read again.
     Spark takes repeated rows for as small as what they repeat and would send
     them all through the driver, so they are joined by merging.
     """
@@ -92,7 +93,7 @@ def link_within_groups(members: DataFrame, data: DataFrame,
     members = stored(members.hint("merge").join(sizes, "group").select(
         "id", "group", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block")), "members")
 
-    def compared(rows: DataFrame) -> DataFrame:
+    def compared(rows: DataFrame, data: DataFrame) -> DataFrame:
         keyed = rows.join(data, "id").select("group", "block", "slice", "pivot", "id", "data")
         return bring_together(keyed, "group", "block", "slice").mapInPandas(
             lambda frames: _compare_blocks(frames, compare), "a long, b long, settled boolean")
@@ -103,23 +104,24 @@ def link_within_groups(members: DataFrame, data: DataFrame,
               .where(F.col("place") <= PIVOTS).drop("place", "block")
               .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
               .withColumn("slice", F.lit(0).cast("long")).withColumn("pivot", F.lit(True)))
-    links = stored(compared(whole.unionByName(pivots)), "links")
+    links = stored(compared(whole.unionByName(pivots), data), "links")
     alone = links.where("NOT settled").select(F.col("b").alias("id")).distinct()
     alone = stored(alone.join(members.where("blocks > 1"), "id"), "unsettled")
     if alone.isEmpty():
         return links.select("a", "b")
     parts = alone.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("slices"))
-    against = (members.join(parts, "group")
-               .withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)"))))
+    open_groups = stored(members.join(parts, "group"), "open_groups")
+    against = open_groups.withColumn("slice", F.explode(F.expr("sequence(0L, slices - 1)")))
     asking = (alone.join(parts, "group").drop("block")
               .withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
               .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))))
-    rest = compared(against.unionByName(asking).withColumn("pivot", F.lit(False)).hint("merge"))
+    rest = compared(against.unionByName(asking).withColumn("pivot", F.lit(False)).hint("merge"),
+                    data.join(open_groups.select("id"), "id", "left_semi"))
     return links.unionByName(rest).select("a", "b")
 
 
 def _compare_blocks(frames: Iterator[pd.DataFrame],
-                    compare: Callable[[list[bytes]], np.ndarray]) -> Iterator[pd.DataFrame]:
+                    compare: Callable[[list], np.ndarray]) -> Iterator[pd.DataFrame]:
     """Each item of a block with the first one it is connected to."""
     for block in whole_groups(frames, ["group", "block", "slice"]):
         ids, rows = np.unique(block["id"].to_numpy(), return_index=True)

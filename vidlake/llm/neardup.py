@@ -33,7 +33,6 @@ SKETCH = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("n_shingles", T.LongType()),
     T.StructField("set_key", T.LongType()), T.StructField("tokens", T.ArrayType(T.LongType())),
     T.StructField("bits", T.BinaryType())])
-SETS = "id long, data binary"
 LINKS = "a long, b long"
 
 
@@ -147,23 +146,19 @@ def _compare_sketches(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[
 
 
 def _confirmed(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links on full sets that connect what is connected within each candidate group."""
-    texts = docs.join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = stored(texts.mapInPandas(lambda frames: _sets(frames, words), SETS), "shingle_sets")
-    members = candidates.select("id", F.col("component_id").alias("group"))
-    return link_within_groups(members, sets, lambda data: _linked(data, percent))
-
+    """Links on full sets that connect what is connected within each candidate group.
 
-def _sets(frames: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+    Texts take less room than their sets, so texts are what is moved to a group.
+    """
+    texts = (docs.join(candidates.select("id"), "id", "left_semi")
+             .groupBy("id").agg(F.min("text").alias("data")))
+    members = candidates.select("id", F.col("component_id").alias("group"))
     hasher = WordHasher()
-    for frame in frames:
-        shingles = [s.tobytes() for s in shingle_sets(frame["text"].tolist(), words, hasher)]
-        yield pd.DataFrame({"id": frame["id"], "data": shingles})
+    return link_within_groups(members, texts, lambda data: _linked(list(shingle_sets(data, words, hasher)), percent))
 
 
-def _linked(data: list[bytes], percent: int) -> np.ndarray:
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets are similar enough, by intersection counts over the values that any two share."""
-    sets = [np.frombuffer(d, np.uint64) for d in data]
     sizes = np.array([len(s) for s in sets])
     _, value, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times > 1
