@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from urllib.parse import unquote, urlparse
@@ -328,6 +329,24 @@ def test_nearest_examples_equal_direct_cosines(spark, monkeypatch, common, block
         assert r.cosines == pytest.approx(sorted((c for c in found if c > 0), reverse=True)[:16], abs=1e-5)
 
 
+def test_example_index_is_built_in_little_memory(monkeypatch):
+    rng = np.random.default_rng(4)
+    places = np.concatenate([rng.choice(500, 100, replace=False) for _ in range(12_000)]).astype(np.uint16)
+    examples = toxicity.ExampleCounts(
+        np.arange(500), np.zeros(500, np.int32), np.unique(rng.integers(0, 2 ** 63, 12_000)).astype(np.uint64),
+        rng.random(12_000) + 1, np.full(12_000, 100), places, rng.integers(1, 9, len(places)).astype(np.uint8))
+    tracemalloc.start()
+    whole = examples.index()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(places)
+    terms = np.sort(rng.choice(12_000, 300, replace=False))
+    found, _ = whole.products([(terms, np.ones(300))], 16)
+    monkeypatch.setattr(toxicity, "POSTINGS", 130)
+    again, _ = examples.index().products([(terms, np.ones(300))], 16)
+    assert again == pytest.approx(found, abs=1e-5)
+
+
 def test_toxic_copy_without_telling_terms_is_found(spark):
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(30)) for _ in range(100)]

@@ -34,6 +34,9 @@ PREFIXES = (4, 5, 6, 7, 8)  # bytes
 COMMON = 1024  # terms in the table
 NEIGHBOURS = 15
 TEXTS = 256  # searched at once
+MAIN = 256  # of them, by which examples count as alike
+POSTINGS = 65_536  # taken at once
+POSTING = np.dtype([("value", np.float32), ("place", np.int32)])
 BLOCK = 128  # examples that are opened together
 FIRST_BLOCKS = 1  # opened for every text beyond the fewest that can hold its nearest examples
 FOUND = ("doc_id long, ids array<long>, toxic array<int>, products array<double>, square double, "
@@ -68,6 +71,24 @@ class TermHasher(WordHasher):
             yield from self.terms(encoded[start:end])
 
 
+class KnownTerms:
+    """Finds hashes in a sorted array, starting from where their first bits lead."""
+
+    def __init__(self, terms: np.ndarray) -> None:
+        bits = max(1, len(terms).bit_length())
+        self.terms, self.shift = np.append(terms, np.uint64(2 ** 64 - 1)), np.uint64(64 - bits)
+        self.first = np.searchsorted(terms, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def places(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``terms`` stand, and which of them do."""
+        place = self.first[terms >> self.shift]
+        behind = np.flatnonzero(self.terms[place] < terms)
+        while len(behind):
+            place[behind] += 1
+            behind = behind[self.terms[place[behind]] < terms[behind]]
+        return place, (self.terms[place] == terms) & (place < len(self.terms) - 1)
+
+
 @dataclass
 class ExampleCounts:
     """Terms of labelled examples in the small form that is sent to executors."""
@@ -80,24 +101,39 @@ class ExampleCounts:
     places: np.ndarray  # those examples, term by term
     counts: np.ndarray
 
+    def weighted(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Terms, examples and the values before division by the length, a part at a time to save memory."""
+        ends, weights = np.cumsum(self.documents), self.weights.astype(np.float32)
+        cuts = np.searchsorted(ends, np.arange(0, len(self.places) + POSTINGS, POSTINGS), "right")
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            term = np.repeat(np.arange(first, last), self.documents[first:last])
+            part = slice(ends[last - 1] - len(term), ends[last - 1])
+            yield term, self.places[part], (1 + np.log(self.counts[part], dtype=np.float32)) * weights[term]
+
     def index(self) -> ExampleIndex:
-        term = np.repeat(np.arange(len(self.terms), dtype=np.int32), self.documents)
-        values = (1 + np.log(self.counts, dtype=np.float32)) * self.weights.astype(np.float32)[term]
-        values /= np.sqrt(np.bincount(self.places, values * values, len(self.ids))).astype(np.float32)[self.places]
         common = np.argsort(-self.documents, kind="stable")[:COMMON]
         column = np.full(len(self.terms), -1, np.int32)
         column[common] = np.arange(len(common))
-        inside = column[term] >= 0
-        table = np.zeros((len(common), len(self.ids)), np.float32)
-        table[column[term[inside]], self.places[inside]] = values[inside]
-        bounds = np.append(0, np.cumsum(np.where(column < 0, self.documents, 0)))
-        order = _alike_together(table)
-        place = np.empty(len(order), np.int64)
+        squares, main = np.zeros(len(self.ids)), np.zeros((min(MAIN, len(common)), len(self.ids)), np.float32)
+        for term, places, values in self.weighted():
+            squares += np.bincount(places, values ** 2, len(squares))
+            inside = (column[term] >= 0) & (column[term] < len(main))
+            main[column[term[inside]], places[inside]] = values[inside]
+        lengths = np.sqrt(squares).astype(np.float32)
+        order = _alike_together(main / np.where(lengths > 0, lengths, np.float32(1)))
+        place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
-        table = np.ascontiguousarray(table[:, order])
+        table = np.zeros((len(common), len(order)), np.float32)
+        bounds = np.append(0, np.cumsum(np.where(column < 0, self.documents, 0)))
+        postings, end = np.empty(bounds[-1], POSTING), 0
+        for term, places, values in self.weighted():
+            values, places, rare = values / lengths[places], place[places], column[term] < 0
+            table[column[term[~rare]], places[~rare]] = values[~rare]
+            start, end = end, end + np.count_nonzero(rare)
+            postings["value"][start:end], postings["place"][start:end] = values[rare], places[rare]
         highest = np.maximum.reduceat(table, np.arange(0, len(order), BLOCK), axis=1) if len(order) else table
-        return ExampleIndex(self.ids[order], self.toxic[order], self.terms, self.weights, column, table, highest,
-                            bounds, place[self.places[~inside]], values[~inside])
+        return ExampleIndex(self.ids[order], self.toxic[order], KnownTerms(self.terms), self.weights, column, table,
+                            highest, bounds, postings)
 
 
 def _alike_together(table: np.ndarray) -> np.ndarray:
@@ -109,7 +145,7 @@ def _alike_together(table: np.ndarray) -> np.ndarray:
             done.append(part)
             continue
         values = table[:, part]
-        values = values - values.mean(axis=1, keepdims=True)
+        values -= values.mean(axis=1, keepdims=True)
         along = values[:, np.einsum("ij,ij->j", values, values).argmax()]
         for _ in range(8):
             along = values @ (along @ values)
@@ -122,18 +158,17 @@ def _alike_together(table: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ExampleIndex:
-    """Vectors of labelled examples by term; ``terms`` are sorted hashes."""
+    """Vectors of labelled examples by term."""
 
     ids: np.ndarray
     toxic: np.ndarray
-    terms: np.ndarray
+    terms: KnownTerms
     weights: np.ndarray  # of each term: IDF times emphasis
     column: np.ndarray  # of each term in the table, or -1
     table: np.ndarray  # common term x example
     highest: np.ndarray  # common term x block: the largest value
     bounds: np.ndarray  # of each term's postings
-    places: np.ndarray
-    values: np.ndarray
+    postings: np.ndarray
 
     def products(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Scalar products of vectors, given as term positions and values, with the examples in opened blocks.
@@ -149,8 +184,15 @@ class ExampleIndex:
             row[column[column >= 0]] = values[column >= 0]
             start = self.bounds[terms]
             sizes = self.bounds[terms + 1] - start
-            posting = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
-            sums += np.bincount(self.places[posting], np.repeat(values, sizes) * self.values[posting], len(sums))
+            cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + POSTINGS, POSTINGS), "right")
+            total = np.zeros(len(sums))
+            for part in map(slice, np.append(0, cuts[1:-1]), cuts[1:]):
+                n = sizes[part]
+                posting = np.repeat(start[part] - np.cumsum(n) + n, n)
+                posting += np.arange(len(posting))
+                found = self.postings.view(np.int64)[posting].view(POSTING)
+                total += np.bincount(found["place"], np.repeat(values[part], n) * found["value"], len(sums))
+            sums += total
         found = np.full(rare.shape, -1, np.float32)
         if not blocks:
             return found, np.zeros(len(texts))
@@ -185,14 +227,6 @@ def _term_counts(hasher: TermHasher, texts: list[str | None]) -> Iterator[tuple[
         yield terms, counts
 
 
-def _positions(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``terms`` stand in the sorted ``known``, and which of them do."""
-    if not len(known):
-        return np.zeros(len(terms), np.int64), np.zeros(len(terms), bool)
-    place = np.minimum(np.searchsorted(known, terms), len(known) - 1)
-    return place, known[place] == terms
-
-
 def count_examples(docs: DataFrame, labels: DataFrame, emphasis: float) -> ExampleCounts:
     """Every term of the texts in ``labels(doc_id, toxic)``, with IDF over all ``docs``."""
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,12 +248,12 @@ def count_examples(docs: DataFrame, labels: DataFrame, emphasis: float) -> Examp
     known = np.unique(hashes)
     term = np.searchsorted(known, hashes).astype(np.int32)
     del hashes
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared, size = docs.sparkSession.sparkContext.broadcast(KnownTerms(known)), len(known)
 
     def count(frame: pd.DataFrame) -> np.ndarray:
-        seen, hasher = np.zeros(len(shared.value), np.int64), TermHasher()
+        seen, hasher = np.zeros(size, np.int64), TermHasher()
         for pair in hasher.texts(frame["text"].tolist()):
-            place, found = _positions(shared.value, np.unique(np.concatenate(pair)))
+            place, found = shared.value.places(np.unique(np.concatenate(pair)))
             seen[place[found]] += 1
         return seen
 
@@ -238,7 +272,7 @@ def nearest_examples(docs: DataFrame, examples: ExampleCounts) -> DataFrame:
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, hasher = shared.value, TermHasher()
         if "index" not in kept:  # later tasks of this worker process find it there
-            kept["index"] = ExampleCounts(**pickle.loads(zlib.decompress(kept["counts"]))).index()
+            kept["index"] = ExampleCounts(**pickle.loads(zlib.decompress(kept.pop("counts")))).index()
         known = kept["index"]
         for frame in frames:
             ids, out = frame["doc_id"].tolist(), []
@@ -246,7 +280,7 @@ def nearest_examples(docs: DataFrame, examples: ExampleCounts) -> DataFrame:
                 texts, others = [], []
                 for terms, counts in _term_counts(hasher, frame["text"].iloc[start:start + TEXTS].tolist()):
                     counts = 1 + np.log(counts)
-                    place, found = _positions(known.terms, terms)
+                    place, found = known.terms.places(terms)
                     texts.append((place[found], counts[found] * known.weights[place[found]]))
                     others.append((terms[~found].astype(np.int64), counts[~found]))
                 for (best, products), (_, values), other in zip(known.nearest(texts, NEIGHBOURS + 1), texts, others):
