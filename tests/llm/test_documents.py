@@ -347,6 +347,26 @@ def test_example_index_is_built_in_little_memory(monkeypatch):
     assert again == pytest.approx(found, abs=1e-5)
 
 
+@pytest.mark.parametrize("common", [0, 7, 1024])
+def test_postings_of_examples_are_places_alone(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON", common)
+    rng = np.random.default_rng(5)
+    counts = rng.integers(1, 4, (60, 300)) * (rng.random((60, 300)) < 0.2)  # term x example
+    counts[:, 0] = 0  # an example without terms
+    terms, places = np.nonzero(counts)
+    weights = rng.random(60) + 1
+    index = toxicity.ExampleCounts(np.arange(300), np.zeros(300, np.int32), np.arange(60, dtype=np.uint64), weights,
+                                   np.bincount(terms, minlength=60), places.astype(np.uint16), counts[terms, places]).index()
+    assert index.postings.nbytes == 2 * len(places)
+    vectors = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * weights[:, None]
+    lengths = np.linalg.norm(vectors, axis=0)
+    values = rng.random(60)
+    found, needed = index.products([(np.arange(60), values)], 16)
+    right = (values @ vectors / np.where(lengths > 0, lengths, 1))[index.ids]
+    assert np.where(found[0, :300] < 0, right, found[0, :300]) == pytest.approx(right, abs=1e-5)
+    assert (right[found[0, :300] < 0] <= needed[0] + 1e-5).all()
+
+
 def test_toxic_copy_without_telling_terms_is_found(spark):
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(30)) for _ in range(100)]

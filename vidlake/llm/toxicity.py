@@ -6,11 +6,15 @@ in toxic examples than chance explains weigh more, since a few insults in a long
 text would otherwise hardly move its cosines.
 
 The examples' vectors lie in an inverted index: a table for the most common
-terms, postings for all others. Alike examples stand together in blocks, and for
-each common term the index knows the largest value in each block. That bounds
-what a block can reach, so only blocks that can hold one of the nearest examples
-are opened. A term that no example has adds to the length of a text's vector
-alone, so it is settled by a join after the search.
+terms, postings for all others. A posting is only the place of an example:
+examples that have a term equally often stand in one run, which keeps their
+common value, and lengths are divided out of the sums.
+
+Alike examples stand together in blocks, and for each common term the index
+knows the largest value in each block. That bounds what a block can reach, so
+only blocks that can hold one of the nearest examples are opened. A term that no
+example has adds to the length of a text's vector alone, so it is settled by a
+join after the search.
 """
 
 from __future__ import annotations
@@ -36,7 +40,6 @@ NEIGHBOURS = 15
 TEXTS = 256  # searched at once
 MAIN = 256  # of them, by which examples count as alike
 POSTINGS = 65_536  # taken at once
-POSTING = np.dtype([("value", np.float32), ("place", np.int32)])
 BLOCK = 128  # examples that are opened together
 FIRST_BLOCKS = 1  # opened for every text beyond the fewest that can hold its nearest examples
 FOUND = ("doc_id long, ids array<long>, toxic array<int>, products array<double>, square double, "
@@ -98,7 +101,7 @@ class ExampleCounts:
     terms: np.ndarray  # sorted hashes
     weights: np.ndarray  # of each term: IDF times emphasis
     documents: np.ndarray  # of each term, how many examples have it
-    places: np.ndarray  # those examples, term by term
+    places: np.ndarray  # those examples, term by term; best by rising count, which makes the fewest runs
     counts: np.ndarray
 
     def weighted(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -120,20 +123,30 @@ class ExampleCounts:
             inside = (column[term] >= 0) & (column[term] < len(main))
             main[column[term[inside]], places[inside]] = values[inside]
         lengths = np.sqrt(squares).astype(np.float32)
-        order = _alike_together(main / np.where(lengths > 0, lengths, np.float32(1)))
-        place = np.empty(len(order), np.int32)
+        lengths[lengths == 0] = 1
+        order = _alike_together(main / lengths)
+        place = np.empty(len(order), self.places.dtype)
         place[order] = np.arange(len(order))
         table = np.zeros((len(common), len(order)), np.float32)
-        bounds = np.append(0, np.cumsum(np.where(column < 0, self.documents, 0)))
-        postings, end = np.empty(bounds[-1], POSTING), 0
         for term, places, values in self.weighted():
-            values, places, rare = values / lengths[places], place[places], column[term] < 0
-            table[column[term[~rare]], places[~rare]] = values[~rare]
-            start, end = end, end + np.count_nonzero(rare)
-            postings["value"][start:end], postings["place"][start:end] = values[rare], places[rare]
+            inside = column[term] >= 0
+            table[column[term[inside]], place[places[inside]]] = values[inside] / lengths[places[inside]]
         highest = np.maximum.reduceat(table, np.arange(0, len(order), BLOCK), axis=1) if len(order) else table
+        bounds = np.append(0, np.cumsum(self.documents))
+        new = np.ones(len(self.counts) + 1, bool)
+        new[1:-1] = self.counts[1:] != self.counts[:-1]
+        new[bounds] = True
+        starts = np.flatnonzero(new)
         return ExampleIndex(self.ids[order], self.toxic[order], KnownTerms(self.terms), self.weights, column, table,
-                            highest, bounds, postings)
+                            highest, lengths[order], np.searchsorted(starts, bounds), starts,
+                            1 + np.log(self.counts[starts[:-1]], dtype=np.float32), place[self.places])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    numbers = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    numbers += np.arange(len(numbers))
+    return numbers
 
 
 def _alike_together(table: np.ndarray) -> np.ndarray:
@@ -167,8 +180,11 @@ class ExampleIndex:
     column: np.ndarray  # of each term in the table, or -1
     table: np.ndarray  # common term x example
     highest: np.ndarray  # common term x block: the largest value
-    bounds: np.ndarray  # of each term's postings
-    postings: np.ndarray
+    lengths: np.ndarray  # of the examples' vectors
+    runs: np.ndarray  # of each term, the first
+    starts: np.ndarray  # of each run's postings
+    damped: np.ndarray  # of each run, how often its examples have the term: 1 + log
+    postings: np.ndarray  # places of examples
 
     def products(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Scalar products of vectors, given as term positions and values, with the examples in opened blocks.
@@ -182,17 +198,18 @@ class ExampleIndex:
         for row, sums, (terms, values) in zip(common, rare, texts):
             column = self.column[terms]
             row[column[column >= 0]] = values[column >= 0]
-            start = self.bounds[terms]
-            sizes = self.bounds[terms + 1] - start
+            terms, values = terms[column < 0], values[column < 0]
+            runs = self.runs[terms + 1] - self.runs[terms]
+            run = _ranges(self.runs[terms], runs)
+            values = np.repeat(values * self.weights[terms], runs) * self.damped[run]
+            start = self.starts[run]
+            sizes = self.starts[run + 1] - start
             cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + POSTINGS, POSTINGS), "right")
             total = np.zeros(len(sums))
             for part in map(slice, np.append(0, cuts[1:-1]), cuts[1:]):
-                n = sizes[part]
-                posting = np.repeat(start[part] - np.cumsum(n) + n, n)
-                posting += np.arange(len(posting))
-                found = self.postings.view(np.int64)[posting].view(POSTING)
-                total += np.bincount(found["place"], np.repeat(values[part], n) * found["value"], len(sums))
-            sums += total
+                places = self.postings[_ranges(start[part], sizes[part])]
+                total += np.bincount(places, np.repeat(values[part], sizes[part]), len(sums))
+            sums[:len(self.ids)] = total[:len(self.ids)] / self.lengths
         found = np.full(rare.shape, -1, np.float32)
         if not blocks:
             return found, np.zeros(len(texts))
@@ -252,16 +269,17 @@ def count_examples(docs: DataFrame, labels: DataFrame, emphasis: float) -> Examp
 
     def count(frame: pd.DataFrame) -> np.ndarray:
         seen, hasher = np.zeros(size, np.int64), TermHasher()
-        for pair in hasher.texts(frame["text"].tolist()):
-            place, found = shared.value.places(np.unique(np.concatenate(pair)))
-            seen[place[found]] += 1
+        for start in range(0, len(frame), TEXTS):
+            counted = _term_counts(hasher, frame["text"].iloc[start:start + TEXTS].tolist())
+            place, found = shared.value.places(np.concatenate([terms for terms, _ in counted]))
+            np.add.at(seen, place[found], 1)
         return seen
 
     weights = np.log((1 + docs.count()) / (1 + total_counts(docs.select("text"), count, len(known)))) + 1
     n, rate = np.bincount(term, minlength=len(known)), toxic.mean() if len(toxic) else 0.0
     surplus = np.bincount(term, toxic[example], len(known)) - n * rate
     weights *= 1 + emphasis * np.maximum(0, surplus / np.sqrt(n * rate * (1 - rate) + 1))
-    order = np.argsort(term, kind="stable")
+    order = np.lexsort((counts, term))
     return ExampleCounts(ids, toxic, known, weights, n, example[order], counts[order])
 
 
@@ -277,10 +295,11 @@ def nearest_examples(docs: DataFrame, examples: ExampleCounts) -> DataFrame:
         for frame in frames:
             ids, out = frame["doc_id"].tolist(), []
             for start in range(0, len(frame), TEXTS):
-                texts, others = [], []
-                for terms, counts in _term_counts(hasher, frame["text"].iloc[start:start + TEXTS].tolist()):
-                    counts = 1 + np.log(counts)
-                    place, found = known.terms.places(terms)
+                counted = list(_term_counts(hasher, frame["text"].iloc[start:start + TEXTS].tolist()))
+                terms, counts = map(np.concatenate, zip(*counted))
+                place, found = known.terms.places(terms)
+                ends, texts, others = np.cumsum([len(terms) for terms, _ in counted])[:-1], [], []
+                for terms, counts, place, found in zip(*(np.split(a, ends) for a in (terms, 1 + np.log(counts), place, found))):
                     texts.append((place[found], counts[found] * known.weights[place[found]]))
                     others.append((terms[~found].astype(np.int64), counts[~found]))
                 for (best, products), (_, values), other in zip(known.nearest(texts, NEIGHBOURS + 1), texts, others):
